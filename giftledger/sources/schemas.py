@@ -82,6 +82,9 @@ LOG_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
         ("seq", KEY), ("ts", TS), ("action", TEXT), ("profile_id", KEY), ("user_id", KEY),
         ("name", TEXT), ("address", TEXT), ("is_default", T.BooleanType()),
     ],
+    "credit_log": [
+        ("source", TEXT), ("source_seq", KEY), ("event_id", KEY), ("kind", TEXT), ("amount", MONEY),
+    ],
 }
 
 
