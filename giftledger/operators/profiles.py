@@ -211,7 +211,7 @@ FOLD_SCHEMA = T.StructType([
 ])
 
 
-_ID_COLUMNS = ("id", "user_id", "seq", "profile_id", "new_id")
+_ID_COLUMNS = ("id", "user_id", "seq", "profile_id", "new_id", "grp")
 
 
 def _int(v):
@@ -223,18 +223,20 @@ def _oldest_order(p: dict) -> tuple:
     return (ts is None, 0 if ts is None else pd.Timestamp(ts).value, p["id"])
 
 
-def fold_owner(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sequential application of one owner's requests to that owner's profiles."""
+def _fold_records(records: list) -> list[dict]:
+    """Sequential application of one owner's requests to that owner's profiles.
+
+    ``records`` are the owner's rows: profiles (kind 'profile') and requests
+    (kind 'change'), the requests already in seq order.
+    """
     state: dict[int, dict] = {}
-    out = []
-    prof = rows[rows["kind"] == "profile"]
-    for r in prof.itertuples(index=False):
-        state[int(r.id)] = {"ref": f"id:{int(r.id)}", "id": int(r.id), "user_id": int(r.user_id), "name": r.name,
-                            "address": r.address, "is_default": bool(r.is_default),
-                            "created_at": None if pd.isna(r.created_at) else r.created_at}
-    reqs = rows[rows["kind"] == "change"].copy()
-    reqs["seq"] = reqs["seq"].map(int)
-    reqs = reqs.sort_values("seq")
+    out: list[dict] = []
+    for r in records:
+        if r.kind == "profile":
+            pid = int(r.id)
+            state[pid] = {"ref": f"id:{pid}", "id": pid, "user_id": int(r.user_id), "name": r.name,
+                          "address": r.address, "is_default": bool(r.is_default),
+                          "created_at": None if pd.isna(r.created_at) else r.created_at}
 
     def reject(r, reason):
         out.append({"kind": "reject", "seq": int(r.seq), "action": r.action, "profile_id": _int(r.profile_id),
@@ -243,7 +245,9 @@ def fold_owner(rows: pd.DataFrame) -> pd.DataFrame:
     def mine(user):
         return [p for p in state.values() if p["user_id"] == user]
 
-    for r in reqs.itertuples(index=False):
+    for r in records:
+        if r.kind != "change":
+            continue
         flag = None if pd.isna(r.is_default) else bool(r.is_default)
         if r.action in ("create", "update") and r.invalid:
             reject(r, "invalid")
@@ -286,6 +290,10 @@ def fold_owner(rows: pd.DataFrame) -> pd.DataFrame:
             reject(r, "unknown_action")
     for p in state.values():
         out.append({"kind": "profile", **p})
+    return out
+
+
+def _fold_frame(out: list[dict]) -> pd.DataFrame:
     frame = pd.DataFrame(out, columns=[f.name for f in FOLD_SCHEMA.fields], dtype=object)
     for f in FOLD_SCHEMA.fields:
         if isinstance(f.dataType, T.BooleanType):
@@ -298,35 +306,60 @@ def fold_owner(rows: pd.DataFrame) -> pd.DataFrame:
     return frame
 
 
+def fold_partition(batches):
+    """Fold every owner of a partition sorted by (grp, order, seq); one owner may span batches."""
+    pending: list = []
+    key = None
+    for pdf in batches:
+        out: list[dict] = []
+        for r in pdf.itertuples(index=False):
+            if r.grp != key and pending:
+                out.extend(_fold_records(pending))
+                pending = []
+            key = r.grp
+            pending.append(r)
+        if out:
+            yield _fold_frame(out)
+    if pending:
+        yield _fold_frame(_fold_records(pending))
+
+
 def apply_profile_changes(profiles: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply a mixed batch of creations, edits and deletions in seq order.
 
     Requests are grouped by the owner of the profile they address (the
-    requester for creations and unknown profiles), and each owner's requests
-    are folded over that owner's profiles.
+    requester for creations and unknown profiles).  Rows are clustered by
+    owner and sorted (profiles first, then requests by seq), and one pass over
+    each partition folds owner after owner, so no owner's rows are gathered
+    into a per-group frame.
     """
     base = repair_default_profiles(profiles).select(*PROFILE_COLUMNS)
     errs = validate_sender_profiles(changes).select("seq", (F.size("errors") > 0).alias("invalid"),
                                                     F.col("is_default").alias("_flag"))
     owners = base.select(F.col("id").alias("profile_id"), F.col("user_id").alias("_owner"))
     req = (changes.join(errs, "seq", "left").join(owners, "profile_id", "left")
-           .withColumn("_group", F.when(F.col("action") == "create", F.col("user_id"))
+           .withColumn("grp", F.when(F.col("action") == "create", F.col("user_id"))
                        .otherwise(F.coalesce("_owner", "user_id"))))
     req = req.select(
         F.lit("change").alias("kind"), F.lit(None).cast("string").alias("ref"), F.lit(None).cast("bigint").alias("id"),
         "user_id", "name", "address", F.col("_flag").alias("is_default"), F.col("ts").alias("created_at"), "seq",
         "action", "profile_id", F.lit(None).cast("string").alias("reason"),
         F.coalesce("invalid", F.lit(False)).alias("invalid"),
-        F.when(F.col("action") == "create", _new_ids(profiles, changes)).alias("new_id"), "_group")
+        F.when(F.col("action") == "create", _new_ids(profiles, changes)).alias("new_id"), "grp",
+        F.lit(1).alias("ord"))
     prof = base.select(
         F.lit("profile").alias("kind"), F.lit(None).cast("string").alias("ref"), "id", "user_id", "name", "address",
         "is_default", "created_at", F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("action"),
         F.lit(None).cast("bigint").alias("profile_id"), F.lit(None).cast("string").alias("reason"),
-        F.lit(False).alias("invalid"), F.lit(None).cast("bigint").alias("new_id"), F.col("user_id").alias("_group"))
-    # 64-bit ids travel as text: pandas turns nullable integer columns into floats.
+        F.lit(False).alias("invalid"), F.lit(None).cast("bigint").alias("new_id"), F.col("user_id").alias("grp"),
+        F.lit(0).alias("ord"))
     both = prof.unionByName(req)
-    both = both.select(*[F.col(c).cast("string").alias(c) if c in _ID_COLUMNS else F.col(c) for c in both.columns])
-    folded = both.groupBy("_group").applyInPandas(fold_owner, FOLD_SCHEMA)
+    n = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = both.repartition(n, "grp").sortWithinPartitions("grp", "ord", "seq")
+    # 64-bit ids travel as text: pandas turns nullable integer columns into floats.
+    clustered = clustered.select(*[F.col(c).cast("string").alias(c) if c in _ID_COLUMNS else F.col(c)
+                                   for c in clustered.columns])
+    folded = clustered.mapInPandas(fold_partition, FOLD_SCHEMA)
     snapshot = folded.filter(F.col("kind") == "profile").select("ref", *PROFILE_COLUMNS)
     rejects = folded.filter(F.col("kind") == "reject").select("seq", "action", "profile_id", "user_id", "reason")
     return snapshot, rejects

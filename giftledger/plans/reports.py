@@ -462,3 +462,11 @@ SELECT id AS gift_id, CAST(trunc(CAST(amount AS DOUBLE) * 100) AS BIGINT) AS amo
        1 AS payment_capture
 FROM g WHERE id NOT IN (SELECT transaction_id FROM payments)
 """
+
+
+def payment_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    """Failure probability of every pending online gift from a model fitted on settled gifts."""
+    from giftledger.operators.scoring import payment_failure_scores
+
+    return payment_failure_scores(_t(spark, root, "gifts"), _t(spark, root, "payments"),
+                                  _t(spark, root, "webhook_deliveries"))

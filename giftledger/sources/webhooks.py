@@ -35,21 +35,10 @@ def _not_object(v: Column) -> Column:
     return v.isNotNull() & ~_kind(v).startswith("OBJECT")
 
 
-def parse_webhook_body(body: Column) -> Column:
-    """Struct(event, order_id, parse_status) for one raw body.
-
-    parse_status: 'error' for text that is not a JSON object, or whose
-    payload / payment / entity is present but not an object; 'invalid_payload'
-    when order_id is missing, null, false, zero or empty; else 'ok'.
-    """
-    v = F.try_parse_json(body)
-    payload = _get(v, "$.payload")
-    payment = _get(payload, "$.payment")
-    entity = _get(payment, "$.entity")
-    order = _get(entity, "$.order_id")
-    event = _get(v, "$.event")
-
-    is_error = (v.isNull() | ~_kind(v).startswith("OBJECT")
+def _classify(body: Column, x: Column) -> Column:
+    """Struct(event, order_id, parse_status) from the pieces of one parsed body."""
+    v, payload, payment, entity, order, event = (x[k] for k in ("v", "p", "pm", "e", "o", "ev"))
+    is_error = (v.isNull() | ~F.ltrim(body).startswith("{")
                 | _not_object(payload) | _not_object(payment) | _not_object(entity))
     order_kind = _kind(order)
     order_text = F.when(order_kind == "STRING", F.try_variant_get(order, "$", "string")).otherwise(
@@ -70,6 +59,27 @@ def parse_webhook_body(body: Column) -> Column:
     )
 
 
+def parse_webhook_body(body: Column) -> Column:
+    """Struct(event, order_id, parse_status) for one raw body.
+
+    parse_status: 'error' for text that is not a JSON object, or whose
+    payload / payment / entity is present but not an object; 'invalid_payload'
+    when order_id is missing, null, false, zero or empty; else 'ok'.
+
+    The body is parsed once and its pieces are bound as lambda variables, so
+    the optimizer cannot copy the parse into every place that reads a piece.
+    """
+    def pieces(v: Column) -> Column:
+        return F.struct(
+            v.alias("v"), _get(v, "$.payload").alias("p"), _get(v, "$.payload.payment").alias("pm"),
+            _get(v, "$.payload.payment.entity").alias("e"),
+            _get(v, "$.payload.payment.entity.order_id").alias("o"), _get(v, "$.event").alias("ev"))
+
+    parsed = F.transform(F.array(F.try_parse_json(body)),
+                         lambda v: F.transform(F.array(pieces(v)), lambda x: _classify(body, x))[0])
+    return parsed[0]
+
+
 def parse_webhooks(deliveries: DataFrame, path: str = WEBHOOK_PATH) -> DataFrame:
     """One row per delivery on the webhook path: seq, ts, event, order_id, parse_status.
 
