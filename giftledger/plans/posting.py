@@ -263,3 +263,69 @@ def ledger_load(spark: SparkSession, root: str, snapshot: str | None = None) ->
 LEDGER_LOAD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, count(DISTINCT id) AS distinct_ids FROM {t}"
     for t in LEDGER_TABLES)
+
+
+def _posting_sql(kind: str) -> str:
+    from giftledger.plans.quality import VALIDATE_GIFTS_SQL
+
+    return f"""
+WITH e AS ({VALIDATE_GIFTS_SQL}),
+x AS (SELECT r.*, o.id IS NOT NULL AS occ_ok, o.creator_id, o.event_name, u.id IS NOT NULL AS host_ok,
+             u.name AS receiver_name,
+             TRY_CAST(round(TRY_CAST(trim(r.amount) AS DECIMAL(38,10)), 2) AS DECIMAL(20,2)) AS amt
+      FROM gift_requests r JOIN e USING (seq)
+      LEFT JOIN occasions o ON o.id = r.event_id LEFT JOIN users u ON u.id = o.creator_id
+      WHERE r.type = '{kind}' AND len(e.errors) = 0),
+y AS (SELECT *, CASE WHEN NOT occ_ok THEN 'occasion_not_found' WHEN NOT host_ok THEN 'creator_not_found'
+                     WHEN amt IS NULL THEN 'amount_out_of_range' END AS reason FROM x)
+"""
+
+
+def _empty_to_null(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL OR (coalesce(json_valid({col}), false) AND json_type({col}) = 'OBJECT' "
+            f"AND len(json_keys({col})) = 0) THEN NULL ELSE {col} END")
+
+
+POST_CASH_GIFTS_SQL = _posting_sql("cash") + f"""
+SELECT seq, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN event_id END AS event_id, CASE WHEN reason IS NULL THEN sender_id END AS sender_id,
+       CASE WHEN reason IS NULL THEN creator_id END AS receiver_id, CASE WHEN reason IS NULL THEN amt END AS amount,
+       CASE WHEN reason IS NULL THEN 'completed' END AS status,
+       CASE WHEN reason IS NULL THEN {_empty_to_null('location')} END AS location,
+       CASE WHEN reason IS NULL THEN {_empty_to_null('gift_details')} END AS gift_details,
+       CASE WHEN reason IS NULL THEN event_name END AS event_name,
+       CASE WHEN reason IS NULL THEN receiver_name END AS receiver_name
+FROM y
+"""
+
+POST_ONLINE_GIFTS_SQL = _posting_sql("online") + """
+SELECT seq, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN event_id END AS event_id, CASE WHEN reason IS NULL THEN sender_id END AS sender_id,
+       CASE WHEN reason IS NULL THEN creator_id END AS receiver_id, CASE WHEN reason IS NULL THEN amt END AS amount,
+       CASE WHEN reason IS NULL THEN 'pending' END AS status,
+       CASE WHEN reason IS NULL THEN payment_method END AS payment_method, CAST(NULL AS VARCHAR) AS location
+FROM y
+"""
+
+
+def _gift_intake_sql() -> str:
+    from giftledger.plans.quality import VALIDATE_GIFTS_SQL
+
+    cash = _posting_sql("cash") + "SELECT seq, reason, amt, 'cash' AS kind FROM y"
+    online = _posting_sql("online") + "SELECT seq, reason, amt, 'online' AS kind FROM y"
+    return f"""
+WITH e AS ({VALIDATE_GIFTS_SQL}), c AS ({cash}), o AS ({online}),
+p AS (SELECT * FROM c UNION ALL SELECT * FROM o)
+SELECT e.seq,
+       CASE WHEN len(e.errors) > 0 THEN 'invalid' WHEN p.reason IS NOT NULL THEN 'rejected'
+            ELSE 'posted_' || p.kind END AS outcome,
+       CASE WHEN len(e.errors) > 0 THEN e.errors WHEN p.reason IS NOT NULL THEN [p.reason]
+            ELSE CAST([] AS VARCHAR[]) END AS reasons,
+       CASE WHEN len(e.errors) = 0 AND p.reason IS NULL AND p.kind = 'cash' THEN p.amt END AS credit,
+       CASE WHEN len(e.errors) = 0 AND p.reason IS NULL AND p.kind = 'online'
+            THEN CAST(trunc(CAST(p.amt AS DOUBLE) * 100) AS BIGINT) END AS order_paise
+FROM e LEFT JOIN p USING (seq)
+"""
+
+
+GIFT_INTAKE_SQL = _gift_intake_sql()
