@@ -41,7 +41,7 @@ def match_otp_attempts(spark: SparkSession, root: str) -> DataFrame:
 MATCH_OTP_ATTEMPTS_SQL = """
 WITH s AS (SELECT id AS cid, phone, otp, ts AS cts FROM otp_log WHERE kind = 'send' AND otp IS NOT NULL),
 a AS (SELECT id AS aid, phone, otp, ts AS ats FROM otp_log WHERE kind = 'verify'),
-c AS (SELECT s.cid, arg_min(a.aid, (a.ats, a.aid)) AS aid FROM s JOIN a
+c AS (SELECT s.cid, arg_min_null(a.aid, (a.ats, a.aid)) AS aid FROM s JOIN a
       ON a.phone = s.phone AND a.otp = s.otp AND a.ats >= s.cts AND a.ats < s.cts + INTERVAL 5 MINUTE
       GROUP BY s.cid),
 n AS (SELECT aid, count(*) AS consumed FROM c GROUP BY aid)

@@ -28,7 +28,7 @@ def backfill_default_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 BACKFILL_DEFAULT_PROFILES_SQL = """
-WITH f AS (SELECT user_id, arg_min(id, (created_at IS NULL, created_at, id)) AS first_id
+WITH f AS (SELECT user_id, arg_min_null(id, (created_at IS NULL, created_at, id)) AS first_id
            FROM sender_profiles GROUP BY user_id)
 SELECT p.id, p.user_id, CASE WHEN p.id = f.first_id THEN true ELSE p.is_default END AS is_default
 FROM sender_profiles p JOIN f USING (user_id)
@@ -37,7 +37,7 @@ FROM sender_profiles p JOIN f USING (user_id)
 _REPAIRED = """
 SELECT p.id, p.user_id, p.name, p.address, p.created_at, coalesce(p.id = w.keep_id, false) AS is_default
 FROM sender_profiles p LEFT JOIN (
-  SELECT user_id, arg_min(id, (created_at IS NOT NULL, -epoch_us(created_at), id)) AS keep_id
+  SELECT user_id, arg_min_null(id, (created_at IS NOT NULL, -epoch_us(created_at), id)) AS keep_id
   FROM sender_profiles WHERE is_default GROUP BY user_id) w USING (user_id)
 """
 

@@ -122,7 +122,7 @@ TOP_SENDERS_SQL = """
 WITH g AS (SELECT DISTINCT id, event_id, sender_id, sender_name, amount, created_at FROM gifts
            WHERE status = 'completed' AND event_id IN (SELECT id FROM occasions)),
 a AS (SELECT event_id, sender_id, sum(amount) AS amount, count(*) AS gifts,
-             arg_max(sender_name, (created_at IS NOT NULL, created_at, id)) AS sender_name
+             arg_max_null(sender_name, (created_at IS NOT NULL, created_at, id)) AS sender_name
       FROM g GROUP BY event_id, sender_id),
 r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY amount DESC, gifts DESC, sender_id) AS rank
       FROM a)
@@ -307,7 +307,7 @@ def user_balances(spark: SparkSession, root: str) -> DataFrame:
 
 
 USER_BALANCES_SQL = """
-WITH w AS (SELECT user_id, arg_min(balance, id) AS balance, arg_min(hold_balance, id) AS hold_balance
+WITH w AS (SELECT user_id, arg_min_null(balance, id) AS balance, arg_min_null(hold_balance, id) AS hold_balance
            FROM wallets GROUP BY user_id)
 SELECT u.id, u.phone, u.name, u.village, u.status, u.created_at, u.last_login, w.balance, w.hold_balance
 FROM users u LEFT JOIN w ON w.user_id = u.id
@@ -420,8 +420,8 @@ def reconcile_payment_status(spark: SparkSession, root: str) -> DataFrame:
 
 RECONCILE_PAYMENT_STATUS_SQL = """
 WITH g AS (SELECT DISTINCT id, status FROM gifts WHERE type = 'online'),
-p AS (SELECT transaction_id, arg_max(id, (created_at IS NOT NULL, created_at, id)) AS payment_id,
-             arg_max(status, (created_at IS NOT NULL, created_at, id)) AS payment_status
+p AS (SELECT transaction_id, arg_max_null(id, (created_at IS NOT NULL, created_at, id)) AS payment_id,
+             arg_max_null(status, (created_at IS NOT NULL, created_at, id)) AS payment_status
       FROM payments GROUP BY transaction_id),
 j AS (SELECT g.id AS gift_id, g.status AS gift_status, p.payment_id, p.payment_status,
              CASE p.payment_status WHEN 'completed' THEN 'completed' WHEN 'failed' THEN 'failed'
