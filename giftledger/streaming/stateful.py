@@ -12,6 +12,8 @@ sorts what it has and keeps only the state it still needs:
   sessions that merged).  State expires with the event-time watermark.
 * rate limiting decides in arrival order and keeps one window per key,
   dropped once the watermark passes the window's end.
+
+The last three keep their keys in hashed buckets (see ``STATE_BUCKETS``).
 """
 
 from __future__ import annotations
@@ -92,6 +94,55 @@ def settle_webhook_stream(delivery_stream: DataFrame, payments: DataFrame, gifts
         _settle, SETTLE_OUTPUT, _JSON_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+# --- keyed state in buckets ------------------------------------------------------
+#
+# Signatures, (address, path) pairs and addresses are numerous and mostly
+# short-lived, and a Python call per key per micro-batch would dominate.  Keys
+# are hashed into STATE_BUCKETS buckets; each bucket's state maps its live keys
+# to their state, and entries leave it as soon as the watermark has passed
+# their expiry, so a bucket holds only keys that can still change.
+
+STATE_BUCKETS = 64
+
+
+def _bucket(col) -> "F.Column":
+    return F.pmod(F.xxhash64(col), F.lit(STATE_BUCKETS))
+
+
+def _bucketed(step, expiry, columns):
+    """State function running ``step(key_state, rows, watermark_us)`` for each key of a bucket.
+
+    ``step`` returns (new key state or None, output tuples); ``expiry(key_state)``
+    gives the event time (us) after which a key's state can be dropped.
+    """
+    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        table = _load(state, {})
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        grouped: dict = {}
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                grouped.setdefault(r.k, []).append(r)
+        out = []
+        for k, rows in grouped.items():
+            new, emitted = step(table.get(k), rows, watermark_us)
+            out.extend(emitted)
+            if new is None:
+                table.pop(k, None)
+            else:
+                table[k] = new
+        for k in [k for k, v in table.items() if expiry(v) < watermark_us]:
+            del table[k]
+        if table:
+            _save(state, table)
+            next_us = min(expiry(v) for v in table.values())
+            state.setTimeoutTimestamp(max(next_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+    return fn
+
+
 # --- deduplication ------------------------------------------------------------
 
 DEDUPE_OUTPUT = T.StructType([
@@ -100,38 +151,36 @@ DEDUPE_OUTPUT = T.StructType([
 ])
 
 
-def _dedupe(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    signature = key[0]
-    rows = _load(state, [])
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            rows.append([_us(r.ts), int(r.seq), None])
+def _dedupe_step(rows_state, new_rows, watermark_us):
+    """Re-derive the keep decisions of one signature's recent deliveries; emit those that changed."""
+    rows = rows_state or []
+    for r in new_rows:
+        rows.append([_us(r.ts), int(r.seq), None])
     rows.sort(key=lambda x: (x[0], x[1]))
-    out = []
-    window_end = None
+    out, window_end = [], None
     for row in rows:
         kept = window_end is None or row[0] >= window_end
         if kept:
             window_end = row[0] + DEDUPE_TTL_S * US
         if row[2] is None or row[2] != kept:
-            out.append({"seq": row[1], "signature": signature, "kept": kept})
+            out.append((row[1], new_rows[0].k, kept))
         row[2] = kept
-    _save(state, rows)
-    state.setTimeoutTimestamp(max(rows[-1][0] // 1000 + DEDUPE_TTL_S * 1000, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(out, columns=["seq", "signature", "kept"])
+    return rows, out
+
+
+def _dedupe_expiry(rows) -> int:
+    return rows[-1][0] + DEDUPE_TTL_S * US
 
 
 def dedupe_webhook_stream(delivery_stream: DataFrame, path: str) -> DataFrame:
     """Upserts of the keep/drop decision of every signed delivery on ``path``."""
     d = (delivery_stream.filter((F.col("path") == path) & F.col("signature").isNotNull()
                                 & (F.col("signature") != ""))
-         .select("seq", "ts", "signature").withWatermark("ts", WATERMARK_DELAY))
-    return d.groupBy("signature").applyInPandasWithState(
-        _dedupe, DEDUPE_OUTPUT, _JSON_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+         .select("seq", "ts", F.col("signature").alias("k")).withWatermark("ts", WATERMARK_DELAY)
+         .withColumn("_b", _bucket(F.col("k"))))
+    fn = _bucketed(_dedupe_step, _dedupe_expiry, ["seq", "signature", "kept"])
+    return d.groupBy("_b").applyInPandasWithState(fn, DEDUPE_OUTPUT, _JSON_STATE, "append",
+                                                  GroupStateTimeout.EventTimeTimeout)
 
 
 # --- rate limiting --------------------------------------------------------------
@@ -140,19 +189,13 @@ RATE_OUTPUT = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("rule", T.StringType()),
     T.StructField("allowed", T.BooleanType()),
 ])
-_RATE_STATE = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
-                            T.StructField("count", T.LongType())])
 
 
-def _rate(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [pdf for pdf in batches]
-    pdf = pd.concat(frames).sort_values("seq") if frames else pd.DataFrame()
-    start, end, count = state.get if state.exists else (None, None, 0)
+def _rate_step(window, rows, watermark_us):
+    """Arrival-order decisions of one counter key; the window is [start, end) with a count."""
+    start, end, count = window if window else (None, None, 0)
     out = []
-    for r in pdf.itertuples(index=False):
+    for r in sorted(rows, key=lambda x: x.seq):
         if r.rule == EXEMPT_RULE:
             out.append((int(r.seq), r.rule, True))
             continue
@@ -163,19 +206,16 @@ def _rate(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
         if allowed:
             count += 1
         out.append((int(r.seq), r.rule, allowed))
-    if start is not None:
-        state.update((start, end, count))
-        state.setTimeoutTimestamp(max(end // 1000, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(out, columns=["seq", "rule", "allowed"])
+    return ([start, end, count] if start is not None else None), out
 
 
 def rate_limit_stream(log_stream: DataFrame) -> DataFrame:
     """Arrival-order anchored-window decisions per counter key."""
-    r = with_rules(log_stream).select("seq", "ts", "rule", "calls", "period", "_key").withWatermark(
-        "ts", WATERMARK_DELAY)
-    return r.groupBy("_key").applyInPandasWithState(
-        _rate, RATE_OUTPUT, _RATE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    r = (with_rules(log_stream).select("seq", "ts", "rule", "calls", "period", F.col("_key").alias("k"))
+         .withWatermark("ts", WATERMARK_DELAY).withColumn("_b", _bucket(F.col("k"))))
+    fn = _bucketed(_rate_step, lambda w: w[1], ["seq", "rule", "allowed"])
+    return r.groupBy("_b").applyInPandasWithState(fn, RATE_OUTPUT, _JSON_STATE, "append",
+                                                  GroupStateTimeout.EventTimeTimeout)
 
 
 # --- IP bans ------------------------------------------------------------------
@@ -197,51 +237,48 @@ def _ban_sessions(rows: list) -> list[list]:
     return sessions
 
 
-def _bans(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    ip = key[0]
-    s = _load(state, {"rows": [], "emitted": {}})
-    if state.hasTimedOut and not s["rows"]:
-        state.remove()
-        return
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            s["rows"].append([_us(r.ts), int(r.seq)])
+def _ban_step(s, new_rows, watermark_us):
+    """Re-derive one address's open failure sessions; emit changed bans and tombstones."""
+    ip = new_rows[0].k
+    s = s or {"rows": [], "emitted": {}}
+    for r in new_rows:
+        s["rows"].append([_us(r.ts), int(r.seq)])
     s["rows"].sort()
     sessions = _ban_sessions(s["rows"])
     current = {}
     for sess in sessions:
         if len(sess) >= BAN_THRESHOLD:
             current[str(sess[0][0])] = [sess[BAN_THRESHOLD - 1][0], sess[-1][0] + BAN_TTL_S * US, len(sess)]
-    out = []
-    for start, ban in current.items():
-        if s["emitted"].get(start) != ban:
-            out.append((ip, int(start), ban[0], ban[1], ban[2], False))
-    for start, ban in s["emitted"].items():
-        if start not in current:
-            out.append((ip, int(start), ban[0], ban[1], ban[2], True))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
+    out = [(ip, int(k), b[0], b[1], b[2], False) for k, b in current.items() if s["emitted"].get(k) != b]
+    out += [(ip, int(k), b[0], b[1], b[2], True) for k, b in s["emitted"].items() if k not in current]
     open_rows, emitted = [], {}
     for sess in sessions:
         if sess[-1][0] + BAN_TTL_S * US >= watermark_us:
             open_rows.extend(sess)
             if str(sess[0][0]) in current:
                 emitted[str(sess[0][0])] = current[str(sess[0][0])]
-    s = {"rows": open_rows, "emitted": emitted}
-    if open_rows:
-        _save(state, s)
-        state.setTimeoutTimestamp(max((open_rows[-1][0] + BAN_TTL_S * US) // 1000, state.getCurrentWatermarkMs() + 1))
-    else:
-        state.remove()
-    if out:
-        frame = pd.DataFrame(out, columns=["ip", "session_start", "ban_start", "ban_end", "failures", "deleted"])
+    return ({"rows": open_rows, "emitted": emitted} if open_rows else None), out
+
+
+def _ban_expiry(s) -> int:
+    return s["rows"][-1][0] + BAN_TTL_S * US
+
+
+def _ban_frames(batches):
+    for pdf in batches:
         for c in ("session_start", "ban_start", "ban_end"):
-            frame[c] = pd.to_datetime(frame[c], unit="us")
-        yield frame
+            pdf[c] = pd.to_datetime(pdf[c], unit="us")
+        yield pdf
 
 
 def ip_ban_stream(log_stream: DataFrame) -> DataFrame:
     """Upserts (and tombstones) of ban sessions per IP, emitted when the fifth failure arrives."""
-    f = (log_stream.filter(F.col("failed") == F.lit(True)).select("seq", "ts", "ip")
-         .withWatermark("ts", WATERMARK_DELAY))
-    return f.groupBy("ip").applyInPandasWithState(
-        _bans, BAN_OUTPUT, _JSON_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    f = (log_stream.filter(F.col("failed") == F.lit(True)).select("seq", "ts", F.col("ip").alias("k"))
+         .withWatermark("ts", WATERMARK_DELAY).withColumn("_b", _bucket(F.col("k"))))
+    inner = _bucketed(_ban_step, _ban_expiry, ["ip", "session_start", "ban_start", "ban_end", "failures", "deleted"])
+
+    def fn(key, batches, state):
+        return _ban_frames(inner(key, batches, state))
+
+    return f.groupBy("_b").applyInPandasWithState(fn, BAN_OUTPUT, _JSON_STATE, "append",
+                                                  GroupStateTimeout.EventTimeTimeout)
