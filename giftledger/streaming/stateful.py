@@ -3,9 +3,9 @@
 Rows reach a state function unsorted and possibly late, so each function
 sorts what it has and keeps only the state it still needs:
 
-* settlement keeps, per payment, the highest-seq success seen so far, so a
-  lower seq arriving later can add a credit but never overwrite a newer
-  status.  The gateway may call back at any age, so this state never expires.
+* settlement keeps, per payment, the highest-seq success seen so far (a
+  built-in streaming aggregate), so a lower seq arriving later can add a
+  credit but never overwrite a newer status.
 * deduplication and IP bans keep the recent deliveries or failures of a key,
   re-derive their decisions when a late row lands between earlier ones, and
   emit only rows whose decision changed (upserts, with tombstones for ban
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,46 +51,34 @@ def _save(state: GroupState, value) -> None:
 
 # --- settlement -------------------------------------------------------------
 
-SETTLE_OUTPUT = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("payment_id", T.LongType()),
-    T.StructField("payment_status", T.StringType()), T.StructField("gift_id", T.LongType()),
-    T.StructField("gift_status", T.StringType()), T.StructField("credit_total", T.DecimalType(30, 2)),
-    T.StructField("successes", T.LongType()), T.StructField("seq", T.LongType()),
-    T.StructField("event_id", T.LongType()), T.StructField("amount", T.DecimalType(20, 2)),
-])
 
+def settle_webhook_stream(delivery_stream: DataFrame, payments: DataFrame, gifts: DataFrame) -> dict[str, DataFrame]:
+    """Streaming settlement: ``state`` per payment (update mode) and the ``credits`` it emits.
 
-def _settle(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    payment_id = int(key[0])
-    s = _load(state, {"seq": None, "pay": None, "gift": None, "gift_id": None, "credit": "0", "n": 0})
-    credit_rows = []
-    for pdf in batches:
-        for r in pdf.sort_values("seq").itertuples(index=False):
-            seq = int(r.seq)
-            s["n"] += 1
-            s["gift_id"] = int(r.gift_id)
-            if s["seq"] is None or seq > s["seq"]:
-                s["seq"], s["pay"], s["gift"] = seq, r.pay, r.gift
-            if r.pay == "completed":
-                s["credit"] = str(Decimal(s["credit"]) + Decimal(r.gift_amount))
-                credit_rows.append({"kind": "credit", "payment_id": payment_id, "seq": seq,
-                                    "event_id": int(r.event_id), "amount": Decimal(r.gift_amount)})
-    _save(state, s)
-    rows = credit_rows + [{"kind": "state", "payment_id": payment_id, "payment_status": s["pay"],
-                           "gift_id": s["gift_id"], "gift_status": s["gift"],
-                           "credit_total": Decimal(s["credit"]), "successes": s["n"]}]
-    yield pd.DataFrame(rows, columns=[f.name for f in SETTLE_OUTPUT.fields], dtype=object)
-
-
-def settle_webhook_stream(delivery_stream: DataFrame, payments: DataFrame, gifts: DataFrame) -> DataFrame:
-    """Successful deliveries folded per payment: state rows and one credit row per completion."""
+    The per-payment state is a built-in streaming aggregate: the highest-seq
+    success (``max_by``) sets both statuses whatever order deliveries arrive
+    in, and credit sums and success counts add up.  Its state lives in the
+    checkpoint and never expires, since the gateway may call back at any age.
+    ``credits`` is the stateless stream of completing deliveries, one row
+    per credit, for the credit log.
+    """
     parsed = parse_webhooks(delivery_stream)
     matched = parsed.join(payments_by_order(payments, gifts), "order_id")
     ok = matched.filter(F.col("parse_status") == "ok").filter(F.col("event").isin(*EVENT_STATUSES))
     ok = ok.select("seq", "payment_id", "gift_id", "event_id", "gift_amount",
                    _status_map(0)[F.col("event")].alias("pay"), _status_map(1)[F.col("event")].alias("gift"))
-    return ok.groupBy("payment_id").applyInPandasWithState(
-        _settle, SETTLE_OUTPUT, _JSON_STATE, "append", GroupStateTimeout.NoTimeout)
+    credit = F.when(F.col("pay") == "completed", F.col("gift_amount"))
+    state = ok.groupBy("payment_id").agg(
+        F.max_by(F.struct(F.col("pay").alias("payment_status"), "gift_id", F.col("gift").alias("gift_status")),
+                 "seq").alias("s"),
+        F.coalesce(F.sum(credit), F.lit(0)).cast("decimal(30,2)").alias("credit_total"),
+        F.count(F.lit(1)).alias("successes"))
+    state = state.select("payment_id", "s.payment_status", "s.gift_id", "s.gift_status", "credit_total",
+                         "successes")
+    credits = ok.filter(F.col("pay") == "completed").select(
+        F.lit("webhook").alias("source"), F.col("seq").alias("source_seq"), "event_id", F.lit("online").alias("kind"),
+        F.col("gift_amount").alias("amount"))
+    return {"state": state, "credits": credits}
 
 
 # --- keyed state in buckets ------------------------------------------------------
