@@ -231,6 +231,7 @@ def _fold_records(records: list) -> list[dict]:
     """
     state: dict[int, dict] = {}
     out: list[dict] = []
+    others = int(records[0].n_other) if records else 0
     for r in records:
         if r.kind == "profile":
             pid = int(r.id)
@@ -255,7 +256,7 @@ def _fold_records(records: list) -> list[dict]:
         user = int(r.user_id)
         if r.action == "create":
             siblings = mine(user)
-            default = bool(flag) or not siblings
+            default = bool(flag) or (not siblings and others == 0)
             if default:
                 for p in siblings:
                     p["is_default"] = False
@@ -328,10 +329,13 @@ def apply_profile_changes(profiles: DataFrame, changes: DataFrame) -> tuple[Data
     """Apply a mixed batch of creations, edits and deletions in seq order.
 
     Requests are grouped by the owner of the profile they address (the
-    requester for creations and unknown profiles).  Rows are clustered by
-    owner and sorted (profiles first, then requests by seq), and one pass over
-    each partition folds owner after owner, so no owner's rows are gathered
-    into a per-group frame.
+    requester for creations and unknown profiles).  Owners without requests
+    pass through untouched.  For the others only the profiles a request can
+    affect enter the fold: the ones it addresses, the default, and the d+1
+    oldest (d = the owner's deletions, so the oldest survivor is among them);
+    the rest are non-default, never deleted, and only counted.  Rows are
+    clustered by owner and sorted (profiles first, then requests by seq), and
+    one pass over each partition folds owner after owner.
     """
     base = repair_default_profiles(profiles).select(*PROFILE_COLUMNS)
     errs = validate_sender_profiles(changes).select("seq", (F.size("errors") > 0).alias("invalid"),
@@ -340,19 +344,35 @@ def apply_profile_changes(profiles: DataFrame, changes: DataFrame) -> tuple[Data
     req = (changes.join(errs, "seq", "left").join(owners, "profile_id", "left")
            .withColumn("grp", F.when(F.col("action") == "create", F.col("user_id"))
                        .otherwise(F.coalesce("_owner", "user_id"))))
-    req = req.select(
+
+    per_owner = req.groupBy(F.col("grp").alias("user_id")).agg(
+        F.count(F.when(F.col("action") == "delete", F.lit(1))).alias("_d"))
+    addressed = (req.filter(F.col("profile_id").isNotNull()).select(F.col("profile_id").alias("id"))
+                 .distinct().withColumn("_addressed", F.lit(True)))
+    touched = base.join(per_owner, "user_id")
+    untouched = base.join(per_owner, "user_id", "left_anti")
+    oldest = Window.partitionBy("user_id").orderBy(F.col("created_at").asc_nulls_last(), F.col("id").asc())
+    touched = (touched.join(addressed, "id", "left")
+               .withColumn("_old", F.row_number().over(oldest))
+               .withColumn("_in", F.col("is_default") | F.col("_addressed").isNotNull()
+                           | (F.col("_old") <= F.col("_d") + 1)))
+    others = touched.groupBy(F.col("user_id").alias("grp")).agg(
+        F.count(F.when(~F.col("_in"), F.lit(1))).alias("n_other"))
+    kept_out = touched.filter(~F.col("_in")).select(*PROFILE_COLUMNS)
+
+    req = req.join(others, "grp", "left").select(
         F.lit("change").alias("kind"), F.lit(None).cast("string").alias("ref"), F.lit(None).cast("bigint").alias("id"),
         "user_id", "name", "address", F.col("_flag").alias("is_default"), F.col("ts").alias("created_at"), "seq",
         "action", "profile_id", F.lit(None).cast("string").alias("reason"),
         F.coalesce("invalid", F.lit(False)).alias("invalid"),
         F.when(F.col("action") == "create", _new_ids(profiles, changes)).alias("new_id"), "grp",
-        F.lit(1).alias("ord"))
-    prof = base.select(
+        F.lit(1).alias("ord"), F.coalesce("n_other", F.lit(0)).cast("bigint").alias("n_other"))
+    prof = touched.filter("_in").join(others.withColumnRenamed("grp", "user_id"), "user_id", "left").select(
         F.lit("profile").alias("kind"), F.lit(None).cast("string").alias("ref"), "id", "user_id", "name", "address",
         "is_default", "created_at", F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("action"),
         F.lit(None).cast("bigint").alias("profile_id"), F.lit(None).cast("string").alias("reason"),
         F.lit(False).alias("invalid"), F.lit(None).cast("bigint").alias("new_id"), F.col("user_id").alias("grp"),
-        F.lit(0).alias("ord"))
+        F.lit(0).alias("ord"), F.coalesce("n_other", F.lit(0)).cast("bigint").alias("n_other"))
     both = prof.unionByName(req)
     n = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clustered = both.repartition(n, "grp").sortWithinPartitions("grp", "ord", "seq")
@@ -360,6 +380,8 @@ def apply_profile_changes(profiles: DataFrame, changes: DataFrame) -> tuple[Data
     clustered = clustered.select(*[F.col(c).cast("string").alias(c) if c in _ID_COLUMNS else F.col(c)
                                    for c in clustered.columns])
     folded = clustered.mapInPandas(fold_partition, FOLD_SCHEMA)
-    snapshot = folded.filter(F.col("kind") == "profile").select("ref", *PROFILE_COLUMNS)
+    passed = untouched.unionByName(kept_out).select(
+        F.concat(F.lit("id:"), F.col("id").cast("string")).alias("ref"), *PROFILE_COLUMNS)
+    snapshot = folded.filter(F.col("kind") == "profile").select("ref", *PROFILE_COLUMNS).unionByName(passed)
     rejects = folded.filter(F.col("kind") == "reject").select("seq", "action", "profile_id", "user_id", "reason")
     return snapshot, rejects

@@ -158,12 +158,14 @@ def dedupe_webhooks(deliveries: DataFrame, ttl_s: int = DEDUPE_TTL_S) -> DataFra
 
 
 def sessions(df: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
-    """Session number per row: a gap longer than ``gap_s`` from the key's previous row starts a new one."""
-    order = Window.partitionBy(*keys).orderBy("ts", "seq")
-    prev = F.lag("ts").over(order)
-    new = F.when(prev.isNull() | (F.unix_micros("ts") - F.unix_micros(prev) > gap_s * SECOND_US), 1).otherwise(0)
-    running = Window.partitionBy(*keys).orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn("_new", new).withColumn("session", F.sum("_new").over(running)).drop("_new")
+    """Session of every row: a gap longer than ``gap_s`` from the key's previous row starts a new one.
+
+    Adds ``session`` (the session's first ts); computed block-wise so a hot
+    key is spread over many tasks.
+    """
+    from giftledger.operators.sessions import gap_sessions
+
+    return gap_sessions(df, keys, gap_s).withColumnRenamed("session_start", "session")
 
 
 def webhook_delivery_counts(deliveries: DataFrame, as_of, ttl_s: int = DELIVERY_TTL_S) -> DataFrame:
@@ -182,12 +184,13 @@ def ip_bans(log: DataFrame, threshold: int = BAN_THRESHOLD, ttl_s: int = BAN_TTL
     """Ban periods: from the ``threshold``-th failure of a session to ``ttl_s`` after its last failure."""
     failures = log.filter(F.col("failed") == F.lit(True)).select("seq", "ts", "ip")
     s = sessions(failures, ["ip"], ttl_s)
+    agg = s.groupBy("ip", "session").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("failures"))
+    # The first ``threshold`` failures per session: a rank filter Spark runs as a WindowGroupLimit.
     nth = Window.partitionBy("ip", "session").orderBy("ts", "seq")
-    ranked = s.withColumn("_n", F.row_number().over(nth))
-    agg = ranked.groupBy("ip", "session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("failures"),
-        F.min(F.when(F.col("_n") == threshold, F.col("ts"))).alias("ban_start"))
-    return agg.filter(F.col("failures") >= threshold).select(
+    firsts = s.withColumn("_n", F.row_number().over(nth)).filter(F.col("_n") <= threshold)
+    ban_start = firsts.filter(F.col("_n") == threshold).select("ip", "session", F.col("ts").alias("ban_start"))
+    return agg.filter(F.col("failures") >= threshold).join(ban_start, ["ip", "session"]).select(
         "ip", "session_start", "ban_start",
         (F.col("_last") + F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {ttl_s})")).alias("ban_end"), "failures")
 

@@ -225,12 +225,14 @@ def _ipv6_private(ips: pd.Series) -> pd.Series:
 def private_ip(ip: Column) -> Column:
     """True for special-purpose ranges, NULL when the text is no IPv4 or IPv6 address.
 
-    IPv4 is decided with column arithmetic; only addresses containing ':'
-    are sent through the vectorised IPv6 check.
+    IPv4 is decided with column arithmetic on the address as a number (bound
+    once per row as a lambda variable, so the range tests do not each repeat
+    the parsing); only addresses containing ':' go through the vectorised
+    IPv6 check.
     """
-    num = _ipv4_number(ip)
-    return (F.when(num.isNotNull(), _ipv4_private(num))
-            .when(F.coalesce(ip.contains(":"), F.lit(False)), _ipv6_private(F.when(ip.contains(":"), ip))))
+    v4 = F.transform(F.array(_ipv4_number(ip)), lambda n: F.when(n.isNotNull(), _ipv4_private(n)))[0]
+    return F.coalesce(v4, F.when(F.coalesce(ip.contains(":"), F.lit(False)),
+                                 _ipv6_private(F.when(ip.contains(":"), ip))))
 
 
 def curl_agent(user_agent: Column) -> Column:

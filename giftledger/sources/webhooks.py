@@ -31,8 +31,12 @@ def _kind(v: Column) -> Column:
 
 
 def _not_object(v: Column) -> Column:
-    """True when ``v`` is present (possibly a JSON null) but not an object."""
-    return v.isNotNull() & ~_kind(v).startswith("OBJECT")
+    """True when ``v`` is present (possibly a JSON null) but not an object.
+
+    Casting to an empty struct succeeds only for objects and touches no
+    fields, which is far cheaper than describing the value's schema.
+    """
+    return v.isNotNull() & F.try_variant_get(v, "$", "struct<>").isNull()
 
 
 def _classify(body: Column, x: Column) -> Column:
