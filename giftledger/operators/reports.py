@@ -285,3 +285,28 @@ def occasion_report(occasions: DataFrame, gifts: DataFrame, as_of, page_size: in
                     F.coalesce("online_total", F.lit(0).cast("bigint")).alias("online_total"),
                     F.coalesce("cash_total", F.lit(0).cast("bigint")).alias("cash_total"),
                     F.lit(1).alias("page"), F.lit(page_size).alias("page_size")))
+
+
+def duplicate_gift_rows(gifts: DataFrame) -> DataFrame:
+    """Gift ids stored on more than one row, with the number of copies.
+
+    Extracts can repeat a gift row; reports count each id once, and this
+    audit tells the load team how many copies arrived.
+    """
+    return (gifts.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), F.first("event_id").alias("event_id"))
+            .filter(F.col("copies") > 1).select(F.col("id").alias("gift_id"), "event_id", "copies"))
+
+
+def occasion_peak_hours(occasions: DataFrame, gifts: DataFrame) -> DataFrame:
+    """Per occasion, the UTC hour of day in which most completed gifts were created.
+
+    Ties go to the earlier hour.  Per-(occasion, hour) counts are a partial
+    aggregate, and the top-1 filter runs as a WindowGroupLimit.
+    """
+    g = completed_gifts(gifts.select("id", "event_id", "amount", "created_at", "status"))
+    g = g.filter(F.col("created_at").isNotNull()).join(
+        occasions.select(F.col("id").alias("event_id")), "event_id", "left_semi")
+    hourly = g.groupBy("event_id", F.hour("created_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("gifts"), F.sum("amount").cast(SUM_MONEY).alias("amount"))
+    w = Window.partitionBy("event_id").orderBy(F.col("gifts").desc(), F.col("hour").asc())
+    return (hourly.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r"))

@@ -470,3 +470,28 @@ def payment_failure_model(spark: SparkSession, root: str) -> DataFrame:
 
     return payment_failure_scores(_t(spark, root, "gifts"), _t(spark, root, "payments"),
                                   _t(spark, root, "webhook_deliveries"))
+
+
+def duplicate_gift_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Gift ids that arrive on more than one row, with their copy counts."""
+    return reports.duplicate_gift_rows(_t(spark, root, "gifts"))
+
+
+DUPLICATE_GIFT_ROWS_SQL = """
+SELECT id AS gift_id, min(event_id) AS event_id, count(*) AS copies FROM gifts GROUP BY id HAVING count(*) > 1
+"""
+
+
+def occasion_peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per occasion, the UTC hour with the most completed gifts."""
+    return reports.occasion_peak_hours(_t(spark, root, "occasions"), _t(spark, root, "gifts"))
+
+
+OCCASION_PEAK_HOURS_SQL = """
+WITH g AS (SELECT DISTINCT id, event_id, amount, created_at FROM gifts
+           WHERE status = 'completed' AND created_at IS NOT NULL AND event_id IN (SELECT id FROM occasions)),
+h AS (SELECT event_id, CAST(hour(timezone('UTC', created_at)) AS INTEGER) AS hour, count(*) AS gifts,
+             sum(amount) AS amount FROM g GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY gifts DESC, hour) AS rn FROM h)
+SELECT event_id, hour, gifts, amount FROM r WHERE rn = 1
+"""

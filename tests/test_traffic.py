@@ -96,3 +96,40 @@ def test_ban_from_fifth_failure(spark):
     rows.append((10, _minutes(300), "9.9.9.9", "/x", None, "app", True))
     bans = traffic.ip_bans(_log(spark, rows)).collect()
     assert [(b["ban_start"], b["ban_end"], b["failures"]) for b in bans] == [(_minutes(200), _minutes(260), 5)]
+
+
+def test_gap_sessions_split_a_hot_key_across_blocks(spark):
+    import random
+
+    from giftledger.operators.sessions import gap_sessions
+
+    rng = random.Random(5)
+    rows, t = [], T0
+    for i in range(400):
+        t = t + dt.timedelta(minutes=rng.choice([1, 5, 30, 61, 90, 200]))
+        rows.append((i, t, "hot" if i % 5 else f"k{i % 3}"))
+    df = spark.createDataFrame(rows, "seq bigint, ts timestamp, k string")
+    got = {r["seq"]: r["session_start"] for r in gap_sessions(df, ["k"], 3600, partitions=6).collect()}
+    want, last = {}, {}
+    for seq, ts, k in sorted(rows, key=lambda r: (r[2], r[1], r[0])):
+        prev = last.get(k)
+        start = ts if prev is None or ts - prev[0] > dt.timedelta(hours=1) else prev[1]
+        last[k] = (ts, start)
+        want[seq] = start
+    assert got == want
+
+
+def test_ordered_rank_splits_a_hot_key_across_blocks(spark):
+    from giftledger.operators.common import newest_first
+    from giftledger.operators.ranking import ordered_rank
+
+    rows = [(i, "hot" if i % 7 else "cold", T0 + dt.timedelta(minutes=(i * 37) % 500)) for i in range(700)]
+    rows.append((9999, "hot", None))
+    df = spark.createDataFrame(rows, "id bigint, k string, created_at timestamp")
+    got = {r["id"]: r["rank"] for r in ordered_rank(df, ["k"], newest_first(), partitions=5).collect()}
+    want = {}
+    for k in ("hot", "cold"):
+        items = [r for r in rows if r[1] == k]
+        items.sort(key=lambda r: (r[2] is not None, -(r[2].timestamp()) if r[2] else 0, r[0]))
+        want.update({r[0]: i + 1 for i, r in enumerate(items)})
+    assert got == want
