@@ -11,11 +11,13 @@ SUM_MONEY = "decimal(30,2)"
 def distinct_gifts(gifts: DataFrame) -> DataFrame:
     """One row per gift id.
 
-    Gift rows that share an id are identical copies, so any one of them
-    stands for the gift.  The exchange is hashed on ``id``, which spreads a
-    hot occasion evenly over all tasks.
+    Gift rows that share an id are identical copies, so a row-level distinct
+    over the (already projected) columns keeps exactly one per id.  It plans
+    as a hash aggregate on those columns, unlike a keyed dropDuplicates whose
+    string buffers force a sort aggregate, and its exchange is hashed on the
+    id among them, which spreads a hot occasion evenly over all tasks.
     """
-    return gifts.dropDuplicates(["id"])
+    return gifts.distinct()
 
 
 def completed_gifts(gifts: DataFrame) -> DataFrame:
