@@ -495,3 +495,22 @@ h AS (SELECT event_id, CAST(hour(timezone('UTC', created_at)) AS INTEGER) AS hou
 r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY gifts DESC, hour) AS rn FROM h)
 SELECT event_id, hour, gifts, amount FROM r WHERE rn = 1
 """
+
+
+def _match_payments_sql() -> str:
+    from giftledger.plans.quality import PARSE_WEBHOOKS_SQL
+
+    return f"""
+WITH p AS ({PARSE_WEBHOOKS_SQL}),
+k AS (SELECT DISTINCT order_id FROM p WHERE parse_status = 'ok'),
+g AS (SELECT DISTINCT id, event_id, amount FROM gifts),
+m AS (SELECT y.gateway_payment_id AS order_id, y.id AS payment_id, y.transaction_id, y.amount, y.status,
+             y.payment_method, g.event_id, g.amount AS transaction_amount
+      FROM payments y JOIN g ON g.id = y.transaction_id)
+SELECT k.order_id, m.payment_id, m.transaction_id, m.amount, m.status, m.payment_method, m.event_id,
+       m.transaction_amount
+FROM k LEFT JOIN m USING (order_id)
+"""
+
+
+MATCH_PAYMENTS_SQL = _match_payments_sql()
