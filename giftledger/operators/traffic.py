@@ -8,8 +8,8 @@ The service kept these as expiring counters.  Over a log they become:
   Each window depends on the one before it, so neither tumbling nor session
   windows express it.  Rows are clustered by key and sorted by time, and a
   vectorised fold walks each partition once, jumping window to window with
-  a binary search; memory stays bounded by one Arrow batch, whatever a
-  key's size.
+  a binary search; memory stays bounded by one Arrow batch.  Keys above a
+  size threshold are instead split over all tasks by pointer doubling.
 * sessions -- each event renews a time-to-live, so a gap longer than it
   starts a new session.
 """
@@ -88,18 +88,35 @@ def _fold_anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "count_in_window": rank})
 
 
-def anchored_windows(df: DataFrame, key: Column, period_s: Column | int, partitions: int | None = None) -> DataFrame:
+HOT_KEY_ROWS = 1_000_000
+
+
+def anchored_windows(df: DataFrame, key: Column, period_s: Column | int, partitions: int | None = None,
+                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per row: the start of its anchored window and its place in that window.
 
     ``df`` needs ``seq`` and ``ts``; rows are ordered by ts then seq within
-    a key.  Returns seq, window_start (timestamp) and count_in_window.
+    a key, and the period must be constant within a key.  Keys with more than
+    ``hot_rows`` rows are split over many tasks by pointer doubling
+    (``operators.anchored``); the rest take the one-pass fold.  Returns seq,
+    window_start (timestamp) and count_in_window.
     """
+    from giftledger.operators.anchored import split_anchored_windows
+
     period = period_s if isinstance(period_s, Column) else F.lit(period_s)
     prepared = df.select("seq", key.cast("string").alias("_k"), F.unix_micros("ts").alias("_ts"),
                          (period.cast("long") * SECOND_US).alias("_p"))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = prepared.repartition(n, "_k").sortWithinPartitions("_k", "_ts", "seq")
+    hot = prepared.groupBy("_k").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select("_k")
+    if hot.take(1):
+        cold = prepared.join(hot, "_k", "left_anti")
+        split = split_anchored_windows(prepared.join(hot, "_k", "left_semi"), n)
+    else:
+        cold, split = prepared, None
+    clustered = cold.repartition(n, "_k").sortWithinPartitions("_k", "_ts", "seq")
     folded = clustered.mapInPandas(_fold_anchored, _FOLD_SCHEMA)
+    if split is not None:
+        folded = folded.unionByName(split)
     return folded.select("seq", F.timestamp_micros("window_start_us").alias("window_start"), "count_in_window")
 
 

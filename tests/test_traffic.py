@@ -133,3 +133,20 @@ def test_ordered_rank_splits_a_hot_key_across_blocks(spark):
         items.sort(key=lambda r: (r[2] is not None, -(r[2].timestamp()) if r[2] else 0, r[0]))
         want.update({r[0]: i + 1 for i, r in enumerate(items)})
     assert got == want
+
+
+def test_split_path_equals_fold_for_every_key(spark, sf001):
+    log = traffic.with_rules(read_table(spark, sf001, "request_log")).filter(F.col("rule") != "exempt")
+    fold = traffic.anchored_windows(log, F.col("_key"), F.col("period"), hot_rows=10 ** 9)
+    split = traffic.anchored_windows(log, F.col("_key"), F.col("period"), hot_rows=0)
+    cols = ["seq", "window_start", "count_in_window"]
+    assert sorted(tuple(r) for r in fold.select(*cols).collect()) == sorted(tuple(r) for r in split.select(*cols).collect())
+
+
+def test_split_path_on_one_hot_key(spark):
+    rows = [(i, T0 + dt.timedelta(seconds=(i * 17) % 3600 + (i // 50) * 40), "/x", "1.1.1.1") for i in range(500)]
+    df = spark.createDataFrame(rows, "seq bigint, ts timestamp, path string, ip string")
+    got = {r["seq"]: r["count_in_window"]
+           for r in traffic.anchored_windows(df, F.col("ip"), 60, partitions=4, hot_rows=0).collect()}
+    model = anchored_model([(s, t, k) for s, t, _, k in rows], 10 ** 9, 60, count_rejected=True)
+    assert got == {s: n for s, (_, n) in model.items()}
