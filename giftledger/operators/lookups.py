@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions.codes import minor_units_exact, minor_units_float
@@ -10,6 +10,7 @@ from giftledger.functions.labels import day_label, receipt_time, time_ago
 from giftledger.operators.common import (
     completed_gifts, distinct_gifts, first_page, newest_first, page_counts,
 )
+from giftledger.operators.ranking import ordered_rank
 from giftledger.sources.webhooks import parse_webhooks
 
 SHARE_CODE_ROUTE = "/api/v1/events/events/code/"
@@ -125,14 +126,18 @@ def gift_details(gifts: DataFrame, occasions: DataFrame, requests: DataFrame | N
 
 
 def list_occasions(occasions: DataFrame, users: DataFrame, creator_id=None) -> DataFrame:
-    """Each creator's occasions, latest event date first, with the creator's name."""
+    """Each creator's occasions, latest event date first, with the creator's name.
+
+    The list is unpaged, so positions come from the block-wise rank: a host
+    with very many occasions is not sorted in one task.
+    """
     occ = occasions.filter(F.col("creator_id").isNotNull())
     if creator_id is not None:
         occ = occ.filter(F.col("creator_id") == creator_id)
     names = users.select(F.col("id").alias("creator_id"), F.col("name").alias("creator_name"))
-    w = Window.partitionBy("creator_id").orderBy(F.col("event_date").desc(), F.col("id").asc())
-    return (occ.join(names, "creator_id", "left")
-            .withColumn("position", F.row_number().over(w).cast("int"))
+    ranked = ordered_rank(occ.join(names, "creator_id", "left"), ["creator_id"],
+                          [F.col("event_date").desc(), F.col("id").asc()], "position")
+    return (ranked.withColumn("position", F.col("position").cast("int"))
             .select("creator_id", "position", "id", "event_name", "guardian_name", "event_date", "village",
                     "location", "share_code", "status", "created_at", "creator_name"))
 

@@ -61,11 +61,13 @@ def backfill_default_profiles(profiles: DataFrame) -> DataFrame:
 
 def list_sender_profiles(profiles: DataFrame) -> DataFrame:
     """After repair: default first, then newest first, with the user's profile count."""
+    from giftledger.operators.ranking import ordered_rank
+
     p = repair_default_profiles(profiles)
-    w = Window.partitionBy("user_id").orderBy(F.col("is_default").desc(), F.col("created_at").desc_nulls_first(),
-                                              F.col("id").asc())
+    order = [F.col("is_default").desc(), F.col("created_at").desc_nulls_first(), F.col("id").asc()]
     counts = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_count"))
-    return (p.withColumn("position", F.row_number().over(w).cast("int")).join(counts, "user_id")
+    return (ordered_rank(p, ["user_id"], order, "position").withColumn("position", F.col("position").cast("int"))
+            .join(counts, "user_id")
             .select("user_id", "position", "id", "name", "address", "is_default", "created_at", "total_count"))
 
 
