@@ -8,13 +8,15 @@ how to treat repeated rows.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from giftledger import AS_OF
-from giftledger.sources.schemas import LEDGER_COLUMNS, LOG_COLUMNS, NOW
+from giftledger.sources.schemas import LEDGER_COLUMNS, LOG_COLUMNS, NOW, struct_of
 
 
 def table_path(root: str, name: str) -> str:
@@ -41,9 +43,33 @@ def typed(df: DataFrame, name: str, as_of: str = AS_OF) -> DataFrame:
     return df.select(*cols)
 
 
+_FILE_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def _file_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The extract's own schema; remembered per local file version to skip repeated footer reads."""
+    key = None
+    if os.path.exists(path):
+        key = (path, os.stat(path).st_mtime_ns)
+        if key in _FILE_SCHEMAS:
+            return _FILE_SCHEMAS[key]
+    schema = spark.read.parquet(path).schema
+    if key is not None:
+        _FILE_SCHEMAS[key] = schema
+    return schema
+
+
 def read_table(spark: SparkSession, root: str, name: str, as_of: str = AS_OF) -> DataFrame:
-    """Read one table or log from ``root`` with its declared schema."""
-    return typed(spark.read.parquet(table_path(root, name)), name, as_of)
+    """Read one table or log from ``root`` with its declared schema.
+
+    The extract is read with its own types for the declared columns it has
+    (so the scan needs no inference), then cast; missing columns take their
+    defaults.
+    """
+    path = table_path(root, name)
+    wanted = {f.name for f in struct_of(name).fields}
+    schema = T.StructType([f for f in _file_schema(spark, path).fields if f.name in wanted])
+    return typed(spark.read.schema(schema).parquet(path), name, as_of)
 
 
 @dataclass
