@@ -14,6 +14,9 @@ from giftledger.llm.encoding import encoding_digests, read_definition
 from giftledger.llm.leaks import find_leaks
 from giftledger.llm.licenses import find_licenses
 from giftledger.llm.lines import drop_repeated_lines
+from giftledger.llm.nearest import nearest_codes
+from giftledger.llm.personal import KINDS, find_personal_data
+from giftledger.llm.repeats import remove_repeats
 from giftledger.llm.simhash import near_duplicates
 from giftledger.llm.texts import read_table
 from giftledger.llm.toxicity import score_texts, train
@@ -87,3 +90,30 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = one.select(F.inline(F.array(*[F.struct(F.lit(k).alias("key"), F.lit(v).alias("verdict")) for k, v in URL_RULES])))
     sites = one.select(F.explode(F.lit(SPAM_SITES)).alias("key"))
     return judge_urls(pages, rules, sites).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings, by sign bits, of every fiftieth one."""
+    return nearest_codes(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts per kind, all spans and a digest of those found by pattern."""
+    found = find_personal_data(read_table(spark, folder, "documents"), keep=["doc_id"])
+    ruled = F.filter("spans", lambda s: s["by_rule"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(ruled, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(ruled), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 200-byte strings that recur anywhere: counts and a digest of what is left."""
+    done = remove_repeats(read_table(spark, folder, "documents"))
+    return done.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
