@@ -16,7 +16,9 @@ _LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def split_words(text: bytes) -> list[bytes]:
-    """Words with A-Z in lower case, split at everything in ASCII that isn't a letter or digit."""
+    """Words in lower case, split at everything in ASCII that isn't a letter or digit."""
+    if not text.isascii():
+        text = text.decode("utf-8", "replace").lower().encode()
     return text.lower().translate(_LETTERS).split()
 
 
