@@ -74,6 +74,13 @@ class ItemIndex:
             key ^= key >> np.uint64(29)
         return at, key
 
+    def known(self, keys: np.ndarray) -> np.ndarray:
+        """The distinct keys that are n-grams of items."""
+        if not len(self.distinct):
+            return keys[:0]
+        at = np.minimum(np.searchsorted(self.distinct, keys), len(self.distinct) - 1)
+        return self.distinct[np.unique(at[self.distinct[at] == keys])]
+
     def choose_seeds(self, counts: dict[int, int]) -> None:
         """Keep, of every run of ``SEED_EVERY`` n-grams of an item, the one that the fewest texts have."""
         often = np.array([counts.get(int(g), 0) for g in self.gram.view(np.int64)], np.int64)
@@ -142,8 +149,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
 
         def count(texts: Iterable[bytes], counting=counting) -> list[tuple]:
             own = counting.value
-            found = [np.unique(own.grams(own.encode(t))[1]) for t in texts]
-            return [(g[np.isin(g, own.distinct)].view(np.int64).tolist(),) for g in found]
+            return [(own.known(own.grams(own.encode(t))[1]).view(np.int64).tolist(),) for t in texts]
 
         counts = (map_texts(docs, text_col, count, "grams array<long>", [])
                   .select(F.explode("grams").alias("gram")).groupBy("gram").count())
