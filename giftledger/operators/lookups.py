@@ -68,12 +68,14 @@ def _history_rows(occasions: DataFrame, gifts: DataFrame, direction=None) -> Dat
         F.struct(F.col("sender_id").alias("user_id"), F.lit("sent").alias("direction")),
         F.struct(F.col("receiver_id").alias("user_id"), F.lit("received").alias("direction")),
     )
-    # A gift to oneself is listed once, as sent.
-    sides = F.filter(sides, lambda s: ~((s["direction"] == "received")
-                                        & (F.col("receiver_id") == F.col("sender_id"))))
-    rows = g.select("*", F.explode(sides).alias("side")).select("*", "side.user_id", "side.direction")
-    if direction is not None:
-        rows = rows.filter(F.col("direction") == direction)
+    # A gift to oneself is listed once and shown as sent, also among the received ones.
+    to_self = F.col("receiver_id") == F.col("sender_id")
+    if direction is None:
+        sides = F.filter(sides, lambda s: ~((s["direction"] == "received") & to_self))
+    else:
+        sides = F.filter(sides, lambda s: s["direction"] == direction)
+    rows = g.select("*", F.explode(sides).alias("side")).select("*", "side.user_id", F.when(
+        to_self, "sent").otherwise(F.col("side.direction")).alias("direction"))
     sent = F.col("direction") == "sent"
     return rows.select(
         "user_id", "id", "direction",
@@ -104,13 +106,26 @@ def gift_history(occasions: DataFrame, gifts: DataFrame, as_of, user_id=None, di
                     "total_count"))
 
 
+def gift_history_pages(occasions: DataFrame, gifts: DataFrame, as_of, direction=None, page_size: int = 10) -> DataFrame:
+    """Every page of every user's history, newest first, optionally of one direction only."""
+    rows = _history_rows(occasions, gifts, direction)
+    ranked = ordered_rank(rows, ["user_id"], newest_first(), "rank")
+    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_count"))
+    place = F.col("rank") - 1
+    return ranked.join(counts, "user_id").select(
+        "user_id", (F.floor(place / page_size) + 1).cast("int").alias("page"), (place % page_size + 1).cast("int").alias("position"),
+        "id", "direction", "name", "address", "event_name", "amount", "created_at",
+        day_label(F.col("created_at"), as_of).alias("day_label"), "sent_by", "total_count")
+
+
 def gift_details(gifts: DataFrame, occasions: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Receipt of each gift as seen by its receiver ('Received') and sender ('Sent').
 
     With ``requests`` (gift_id, viewer_id), only those lookups are answered;
     viewers who are neither party get no row.
     """
-    g = distinct_gifts(gifts)
+    g = distinct_gifts(gifts.select("id", "event_id", "sender_id", "receiver_id", "sender_name", "address", "amount",
+                                    "message", "location", "type", "created_at"))
     occ = occasions.select(F.col("id").alias("event_id"), "event_name", "event_date")
     g = g.join(occ, "event_id")
     viewers = F.array_distinct(F.array(F.col("receiver_id"), F.col("sender_id")))
@@ -189,14 +204,29 @@ def share_cards(occasions: DataFrame, force_refresh: bool = False) -> DataFrame:
         payload.alias("qr_payload"), (F.lit(force_refresh) | stale).alias("needs_render"))
 
 
-def merge_rendered_cards(occasions: DataFrame, rendered: DataFrame, as_of) -> DataFrame:
-    """Store rendered QR images (event_id, qr_code) back on the occasions, stamping the time."""
-    r = rendered.select(F.col("event_id").alias("id"), F.col("qr_code").alias("_qr"))
-    return (occasions.join(r, "id", "left")
-            .withColumn("qr_code_updated_at", F.when(F.col("_qr").isNotNull(), F.to_timestamp(F.lit(as_of)))
-                        .otherwise(F.col("qr_code_updated_at")))
-            .withColumn("qr_code", F.coalesce("_qr", "qr_code")).drop("_qr")
-            .select(*occasions.columns))
+def merge_rendered_cards(occasions: DataFrame, rendered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store rendered QR images on their occasions; returns (occasions after, rejected renders).
+
+    ``rendered`` has seq, ts, event_id and qr_code.  An occasion's image with
+    the highest seq wins and its ts becomes the update time.  Failed renders
+    (NULL or empty) and those for unknown occasions are rejected with a
+    reason.  ``occasions after`` also tells whether an image was stored
+    (``updated``).
+    """
+    failed = F.coalesce(F.col("qr_code") == "", F.lit(True))
+    latest = (rendered.filter(~failed).groupBy(F.col("event_id").alias("id"))
+              .agg(F.max_by(F.struct("qr_code", "ts"), "seq").alias("_new")))
+    stored = F.col("_new").isNotNull()
+    after = occasions.join(latest, "id", "left").withColumns({
+        "updated": stored,
+        "qr_code": F.when(stored, F.col("_new.qr_code")).otherwise(F.col("qr_code")),
+        "qr_code_updated_at": F.when(stored, F.col("_new.ts")).otherwise(F.col("qr_code_updated_at")),
+    }).select(*occasions.columns, "updated")
+    known = occasions.select(F.col("id").alias("event_id"), F.lit(True).alias("_known"))
+    reason = F.when(failed, "render_failed").when(F.col("_known").isNull(), "occasion_not_found")
+    rejects = (rendered.join(known, "event_id", "left").withColumn("reason", reason)
+               .filter("reason is not null").select("seq", "event_id", "reason"))
+    return after, rejects
 
 
 def share_code_conflicts(occasions: DataFrame) -> DataFrame:

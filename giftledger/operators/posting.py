@@ -135,7 +135,7 @@ def _resolve_requests(requests: DataFrame, occasions: DataFrame, users: DataFram
     hosts = users.select(F.col("id").alias("_host"), F.col("name").alias("receiver_name"),
                          F.lit(True).alias("_host_ok"))
     r = requests.join(occ, "event_id", "left").join(hosts, "_host", "left")
-    amount = F.round(parsed_amount(F.col("amount")), 2).try_cast("decimal(20,2)")
+    amount = parsed_amount(F.col("amount")).try_cast("decimal(20,2)")
     reason = (F.when(F.col("_occ").isNull(), F.lit("occasion_not_found"))
               .when(F.col("_host_ok").isNull(), F.lit("creator_not_found"))
               .when(amount.isNull(), F.lit("amount_out_of_range")))

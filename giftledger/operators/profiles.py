@@ -186,7 +186,8 @@ def delete_sender_profiles(profiles: DataFrame, changes: DataFrame) -> tuple[Dat
     base = repair_default_profiles(profiles).select(*PROFILE_COLUMNS)
     deletes = changes.filter(F.col("action") == "delete")
     owned = _owned_requests(base, deletes)
-    first = Window.partitionBy("profile_id").orderBy("seq")
+    # Refused requests don't count: only an owner's earlier deletion makes a later one too late.
+    first = Window.partitionBy("profile_id", F.col("_reason").isNull()).orderBy("seq")
     owned = owned.withColumn("_n", F.when(F.col("_reason").isNull(), F.row_number().over(first)))
     owned = owned.withColumn("_reason", F.when(F.col("_n") > 1, F.lit("not_found")).otherwise(F.col("_reason")))
     rejects = _reject(owned.filter(F.col("_reason").isNotNull()), F.col("_reason"))

@@ -210,8 +210,10 @@ def history_day_labels(gifts: DataFrame, as_of) -> DataFrame:
     return g.select("id", "created_at", day_label(F.col("created_at"), as_of).alias("day_label"))
 
 
-def _listed_gifts(occasions: DataFrame, gifts: DataFrame) -> DataFrame:
-    g = completed_gifts(gifts.filter(F.col("type").isin("online", "cash")))
+def _listed_gifts(occasions: DataFrame, gifts: DataFrame, columns: list[str]) -> DataFrame:
+    """Completed online and cash gifts of known occasions; only ``columns`` are read and shuffled."""
+    listed = gifts.filter(F.col("type").isin("online", "cash") & (F.col("status") == "completed"))
+    g = distinct_gifts(listed.select(*columns))
     return g.join(occasions.select(F.col("id").alias("event_id")), "event_id", "left_semi")
 
 
@@ -222,9 +224,9 @@ def occasion_gift_pages(occasions: DataFrame, gifts: DataFrame, as_of, page_onli
     The two types page independently.  Counts come from a separate grouped
     aggregate so the rank filter stays a ``WindowGroupLimit``.
     """
-    g = _listed_gifts(occasions, gifts).select(
-        "id", "event_id", "type", "sender_name", F.col("address").alias("sender_address"),
-        "amount", "created_at", "location")
+    g = _listed_gifts(occasions, gifts, [
+        "id", "event_id", "type", "sender_name", "address", "amount", "created_at", "location",
+    ]).withColumnRenamed("address", "sender_address")
     keys = ["event_id", "type"]
     order = newest_first()
     if page_online == page_cash:
@@ -246,7 +248,7 @@ def gift_page_index(occasions: DataFrame, gifts: DataFrame, page_size: int = 10)
     """Page and position of every completed gift in its occasion's online or cash list."""
     from giftledger.operators.ranking import ordered_rank
 
-    g = _listed_gifts(occasions, gifts).select("id", "event_id", "type", "created_at")
+    g = _listed_gifts(occasions, gifts, ["id", "event_id", "type", "created_at"])
     keys = ["event_id", "type"]
     ranked = ordered_rank(g, keys, newest_first(), "rank")
     counts = page_counts(g, keys, page_size)
@@ -283,8 +285,7 @@ def occasion_report(occasions: DataFrame, gifts: DataFrame, as_of, page_size: in
                     F.coalesce("online_items", empty).alias("online_items"),
                     F.coalesce("cash_items", empty).alias("cash_items"),
                     F.coalesce("online_total", F.lit(0).cast("bigint")).alias("online_total"),
-                    F.coalesce("cash_total", F.lit(0).cast("bigint")).alias("cash_total"),
-                    F.lit(1).alias("page"), F.lit(page_size).alias("page_size")))
+                    F.coalesce("cash_total", F.lit(0).cast("bigint")).alias("cash_total")))
 
 
 def duplicate_gift_rows(gifts: DataFrame) -> DataFrame:

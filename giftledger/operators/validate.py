@@ -71,9 +71,9 @@ def validate_occasions(occasions: DataFrame) -> DataFrame:
 
 
 def parsed_amount(amount: Column) -> Column:
-    """The submitted amount as decimal(38,10), NULL when it is not a plain finite number."""
+    """The submitted amount rounded once, half away from zero, to two decimals; NULL when it is no plain finite number."""
     text = F.trim(amount)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,10)"))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,2)"))
 
 
 def _is_object(js: Column) -> Column:

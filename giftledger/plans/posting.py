@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftledger import AS_OF
-from giftledger.operators import posting
+from giftledger.operators import lookups, posting
 from giftledger.plans.reports import _t
 from giftledger.session import run_folder
 from giftledger.sources.ledger import LEDGER_COLUMNS, load_ledger, read_table
@@ -180,6 +180,26 @@ def gift_intake(spark: SparkSession, root: str) -> DataFrame:
     return outcome
 
 
+def merge_rendered_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Rendered QR images stored back on their occasions, for the share-card refresh loop."""
+    occasions = _t(spark, root, "occasions")
+    rendered = spark.read.parquet(f"{root.rstrip('/')}/rendered_cards.parquet")
+    after, rejects = lookups.merge_rendered_cards(occasions, rendered)
+    publish(spark, "merge_rendered_cards", {"occasions": after.drop("updated")}, {"rejected_renders": rejects})
+    return after.select(F.col("id").alias("event_id"), "qr_code", "qr_code_updated_at", "updated",
+                        F.coalesce(F.col("qr_code") == "", F.lit(True)).alias("needs_render"))
+
+
+MERGE_RENDERED_CARDS_SQL = """
+WITH r AS (SELECT event_id, arg_max(qr_code, seq) AS qr, arg_max(ts, seq) AS ts FROM rendered_cards
+           WHERE qr_code <> '' GROUP BY event_id)
+SELECT o.id AS event_id, coalesce(r.qr, o.qr_code) AS qr_code,
+       CASE WHEN r.qr IS NULL THEN o.qr_code_updated_at ELSE r.ts END AS qr_code_updated_at,
+       r.qr IS NOT NULL AS updated, coalesce(coalesce(r.qr, o.qr_code) = '', true) AS needs_render
+FROM occasions o LEFT JOIN r ON r.event_id = o.id
+"""
+
+
 def attach_payments(spark: SparkSession, root: str) -> DataFrame:
     """Gateway order replies recorded as initiated payments; order ids copied onto gifts."""
     replies, gifts, payments = _t(spark, root, "gateway_replies"), _t(spark, root, "gifts"), _t(spark, root, "payments")

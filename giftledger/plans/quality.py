@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from giftledger.operators import validate
 from giftledger.plans.reports import _t
+from giftledger.session import run_folder
 from giftledger.sources.ledger import load_ledger
+from giftledger.sources.snapshots import append_log
 from giftledger.sources.webhooks import parse_webhooks as parse_webhook_log
 
 # Shared secret of the webhook log and the key of the phone column.  Real
@@ -45,8 +48,12 @@ FROM occasions
 
 
 def validate_gifts(spark: SparkSession, root: str) -> DataFrame:
-    """Every submitted gift request with its rule failures."""
-    return validate.validate_gifts(_t(spark, root, "gift_requests")).select("seq", "errors")
+    """Every submitted gift request with its rule failures; failing ones are also written to a quarantine log."""
+    requests = _t(spark, root, "gift_requests")
+    checked = validate.validate_gifts(requests).select("seq", "errors")
+    quarantined = requests.join(checked.filter(F.size("errors") > 0), "seq")
+    append_log(quarantined, f"{run_folder(spark, 'validate_gifts')}/quarantine")
+    return checked
 
 
 VALIDATE_GIFTS_SQL = """

@@ -254,6 +254,11 @@ def gift_history(spark: SparkSession, root: str) -> DataFrame:
     return lookups.gift_history(_t(spark, root, "occasions"), _t(spark, root, "gifts"), AS_OF)
 
 
+def gift_history_received(spark: SparkSession, root: str) -> DataFrame:
+    """Every page of the gifts each user received, those to oneself included."""
+    return lookups.gift_history_pages(_t(spark, root, "occasions"), _t(spark, root, "gifts"), AS_OF, "received")
+
+
 GIFT_HISTORY_SQL = f"""
 WITH g AS (SELECT DISTINCT g.id, g.event_id, g.sender_id, g.receiver_id, g.amount, g.sender_name, g.address,
                   g.created_at, o.event_name, o.guardian_name, o.village

@@ -42,7 +42,7 @@ def _not_object(v: Column) -> Column:
 def _classify(body: Column, x: Column) -> Column:
     """Struct(event, order_id, parse_status) from the pieces of one parsed body."""
     v, payload, payment, entity, order, event = (x[k] for k in ("v", "p", "pm", "e", "o", "ev"))
-    is_error = (v.isNull() | ~F.ltrim(body).startswith("{")
+    is_error = (v.isNull() | ~body.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
                 | _not_object(payload) | _not_object(payment) | _not_object(entity))
     order_kind = _kind(order)
     order_text = F.when(order_kind == "STRING", F.try_variant_get(order, "$", "string")).otherwise(

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["users", "wallets", "occasions", "gifts", "payments", "sender_profiles", "webhook_deliveries",
-          "request_log", "otp_log", "gateway_replies", "gift_requests", "profile_changes"]
+          "request_log", "otp_log", "gateway_replies", "rendered_cards", "gift_requests", "profile_changes"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -165,3 +165,25 @@ def test_webhook_body_classification(spark):
         ("payment.captured", None, "invalid_payload"), (None, None, "error"), (None, None, "error"),
         (None, None, "error"), ("refund.created", None, "invalid_payload"),
     ]
+
+
+def test_amounts_are_rounded_once(spark):
+    rows = spark.createDataFrame([("0.00499999999999",), ("0.005",), ("-1.005",), ("1e3",), ("abc",), (None,)], "a string")
+    got = [r[0] for r in rows.select(validate.parsed_amount(F.col("a")).cast("string")).collect()]
+    assert got == ["0.00", "0.01", "-1.01", "1000.00", None, None]
+
+
+def test_webhook_bodies_with_text_around_the_object(spark):
+    body = '{"event": "payment.captured", "payload": {"payment": {"entity": {"order_id": "order_1"}}}}'
+    rows = spark.createDataFrame([(1, body), (2, "\n\t" + body + "\n"), (3, body + " tail")], "n int, body string")
+    got = {r.n: r.s for r in rows.select("n", parse_webhook_body(F.col("body"))["parse_status"].alias("s")).collect()}
+    assert got == {1: "ok", 2: "ok", 3: "error"}
+
+
+def test_received_history_lists_gifts_to_oneself_as_sent(spark):
+    gifts = spark.createDataFrame([(1, 5, 7, 8, 10), (2, 5, 7, 7, 20)], "id long, event_id long, sender_id long, receiver_id long, amount int")
+    gifts = gifts.selectExpr("*", "'n' sender_name", "'a' address", "timestamp'2025-12-01' created_at", "'completed' status")
+    occasions = spark.createDataFrame([(5, "e", "g", "v")], "id long, event_name string, guardian_name string, village string")
+    got = lookups.gift_history_pages(occasions, gifts, "2026-01-01 00:00:00", "received").collect()
+    assert {(r.user_id, r.id, r.direction, int(r.amount), r.page, r.position) for r in got} == {
+        (8, 1, "received", 10, 1, 1), (7, 2, "sent", -20, 1, 1)}

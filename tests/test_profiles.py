@@ -113,3 +113,11 @@ def test_typed_fills_missing_flag_with_default(spark):
     assert out.first()["is_default"] is False
     assert "updated_at" in out.columns
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_refused_deletion_does_not_block_the_owner(spark):
+    p = _profiles(spark, [(1, 7, "aa", "addr1", False, _t(1)), (3, 7, "cc", "addr3", True, _t(3))])
+    c = _changes(spark, [(10, _t(5), "delete", 3, 8, None, None, None), (11, _t(6), "delete", 3, 7, None, None, None)])
+    snap, rejects = P.delete_sender_profiles(p, c)
+    assert _flags(snap) == {1: True}
+    assert [r["seq"] for r in rejects.collect()] == [10]
