@@ -101,8 +101,9 @@ def find_licenses(docs: DataFrame, templates: list[Template] | None = None, id_c
     rare = sorted(w for w, r in rank.items() if r in rarest)
 
     rows = docs.select(F.col(id_col).alias("_id"), text_hash(text_col).alias("_hash"), F.col(text_col).alias("_text"))
-    words = rows.filter(_lower(F.col("_text")).rlike("|".join(map(re.escape, rare)))).select(
-        "_id", "_hash", F.regexp_extract_all(_lower(F.col("_text")), F.lit(WORD), F.lit(0)).alias("words"))
+    words = rows.select(
+        "_id", "_hash", F.regexp_extract_all(_lower(F.col("_text")), F.lit(WORD), F.lit(0)).alias("words")).filter(
+        F.arrays_overlap("words", F.lit(rare)))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step))
     blocks = words.select("_id", "_hash", "words", F.explode(starts).alias("start")).select(
         "_id", "_hash", "start", F.slice("words", F.col("start") + 1, F.lit(2 * step)).alias("block"))
