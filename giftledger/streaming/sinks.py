@@ -26,6 +26,9 @@ BATCH_COLUMN = "_batch"
 def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """A streaming DataFrame over Parquet files landing in ``path``, typed as table ``name``."""
     prepare(spark)
+    # State that wakes by the clock asks for another batch after every one; without new data there is none,
+    # so that an availableNow run ends.
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     raw = (spark.readStream.schema(struct_of(name)).option("maxFilesPerTrigger", files_per_trigger)
            .parquet(path))
     return typed(raw, name)

@@ -1,52 +1,43 @@
-"""Stateful stream operators built on ``applyInPandasWithState``.
+"""Stateful stream operators.
 
-Rows reach a state function unsorted and possibly late, so each function
-sorts what it has and keeps only the state it still needs:
+Rows reach a stream unsorted and possibly late, and none may be lost:
 
 * settlement keeps, per payment, the highest-seq success seen so far (a
   built-in streaming aggregate), so a lower seq arriving later can add a
   credit but never overwrite a newer status.
-* deduplication and IP bans keep the recent deliveries or failures of a key,
-  re-derive their decisions when a late row lands between earlier ones, and
-  emit only rows whose decision changed (upserts, with tombstones for ban
-  sessions that merged).  State expires with the event-time watermark.
-* rate limiting decides in arrival order and keeps one window per key,
-  dropped once the watermark passes the window's end.
-
-The last three keep their keys in hashed buckets (see ``STATE_BUCKETS``).
+* deduplication, rate limits and IP bans keep a small state per key with
+  ``applyInPandasWithState``, hashed into buckets.  Deduplication and bans follow event time: a late
+  row can change earlier decisions, so they emit upserts.  Rate limits are
+  decided in arrival order and are final.
+
+Spark drops rows behind the watermark before an operator with an event-time
+timeout sees them.  The state here therefore wakes by the clock and only then
+compares itself with the watermark: that frees what is out of date, while every
+row, however late, still gets its decision.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from giftledger.operators.settlement import _status_map, payments_by_order
 from giftledger.operators.traffic import BAN_THRESHOLD, BAN_TTL_S, DEDUPE_TTL_S, EXEMPT_RULE, with_rules
+from giftledger.session import run_folder
 from giftledger.sources.webhooks import EVENT_STATUSES, parse_webhooks
 
 US = 1_000_000
-WATERMARK_DELAY = "3 hours"
-
-_JSON_STATE = T.StructType([T.StructField("json", T.StringType())])
-
-
-def _us(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _load(state: GroupState, empty):
-    return json.loads(state.get[0]) if state.exists else empty
-
-
-def _save(state: GroupState, value) -> None:
-    state.update((json.dumps(value),))
+#: How far event time moves on before a key's finished windows leave the state.  Rows later than this open a window of their own.
+STATE_KEPT_FOR = "2 days"
+#: How often a silent bucket checks, by the clock, whether its state is still needed.
+WAKE_MS = 3_600_000
+#: Hash buckets of keys; keep it above the number of shuffle partitions, and unchanged while a checkpoint is in use.
+STATE_BUCKETS = 1024
 
 
 # --- settlement -------------------------------------------------------------
@@ -60,10 +51,14 @@ def settle_webhook_stream(delivery_stream: DataFrame, payments: DataFrame, gifts
     in, and credit sums and success counts add up.  Its state lives in the
     checkpoint and never expires, since the gateway may call back at any age.
     ``credits`` is the stateless stream of completing deliveries, one row
-    per credit, for the credit log.
+    per credit, for the credit log.  The payments behind each order are
+    grouped and stored once, when the stream is set up.
     """
-    parsed = parse_webhooks(delivery_stream)
-    matched = parsed.join(payments_by_order(payments, gifts), "order_id")
+    spark = payments.sparkSession
+    orders = payments_by_order(payments, gifts)
+    path = f"{run_folder(spark, 'payments_by_order')}/rows"
+    orders.write.parquet(path)
+    matched = parse_webhooks(delivery_stream).join(spark.read.schema(orders.schema).parquet(path), "order_id")
     ok = matched.filter(F.col("parse_status") == "ok").filter(F.col("event").isin(*EVENT_STATUSES))
     ok = ok.select("seq", "payment_id", "gift_id", "event_id", "gift_amount",
                    _status_map(0)[F.col("event")].alias("pay"), _status_map(1)[F.col("event")].alias("gift"))
@@ -81,191 +76,145 @@ def settle_webhook_stream(delivery_stream: DataFrame, payments: DataFrame, gifts
     return {"state": state, "credits": credits}
 
 
-# --- keyed state in buckets ------------------------------------------------------
-#
-# Signatures, (address, path) pairs and addresses are numerous and mostly
-# short-lived, and a Python call per key per micro-batch would dominate.  Keys
-# are hashed into STATE_BUCKETS buckets; each bucket's state maps its live keys
-# to their state, and entries leave it as soon as the watermark has passed
-# their expiry, so a bucket holds only keys that can still change.
+# --- state per key ------------------------------------------------------------
 
-STATE_BUCKETS = 64
 
+def _per_key(rows: DataFrame, step: Callable, output: str, buckets: int) -> DataFrame:
+    """Run ``step(key, state, new_rows, watermark)`` for every ``key``; returns its output rows.
 
-def _bucket(col) -> "F.Column":
-    return F.pmod(F.xxhash64(col), F.lit(STATE_BUCKETS))
-
-
-def _bucketed(step, expiry, columns):
-    """State function running ``step(key_state, rows, watermark_us)`` for each key of a bucket.
-
-    ``step`` returns (new key state or None, output tuples); ``expiry(key_state)``
-    gives the event time (us) after which a key's state can be dropped.
+    ``rows`` has ``key``, ``ts``, ``us`` (event time in microseconds), ``seq``
+    and any further columns; new rows come as tuples from ``us`` on.  ``step``
+    returns the state to keep (None: nothing) and the output tuples, and is also
+    called without rows, so that silent keys can let their state go.  Most keys
+    live for a few rows, and a Python call for each would cost more than its
+    work, so keys that share a hash bucket share a call.
     """
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        table = _load(state, {})
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        grouped: dict = {}
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                grouped.setdefault(r.k, []).append(r)
-        out = []
-        for k, rows in grouped.items():
-            new, emitted = step(table.get(k), rows, watermark_us)
-            out.extend(emitted)
-            if new is None:
-                table.pop(k, None)
-            else:
-                table[k] = new
-        for k in [k for k, v in table.items() if expiry(v) < watermark_us]:
-            del table[k]
-        if table:
-            _save(state, table)
-            next_us = min(expiry(v) for v in table.values())
-            state.setTimeoutTimestamp(max(next_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
+    names = [part.split()[0] for part in output.split(", ")]
+    given = [c for c in rows.columns if c not in ("key", "ts")]
+
+    def run(_: tuple, batches: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
+        states = json.loads(held.get[0]) if held.exists else {}
+        new: dict[str, list[tuple]] = {}
+        for pdf in [] if held.hasTimedOut else batches:
+            for key, row in zip(pdf["key"], zip(*(pdf[c].tolist() for c in given), strict=True), strict=True):
+                new.setdefault(key, []).append(row)
+        kept, out = {}, []
+        for key in states.keys() | new.keys():
+            state, rows_out = step(key, states.get(key), new.get(key, []), held.getCurrentWatermarkMs() * 1000)
+            out += rows_out
+            if state is not None:
+                kept[key] = state
+        if kept:
+            held.update((json.dumps(kept),))
+            held.setTimeoutDuration(WAKE_MS)
+        elif held.exists:
+            held.remove()
         if out:
-            yield pd.DataFrame(out, columns=columns)
-    return fn
+            yield pd.DataFrame(out, columns=names)
 
+    dealt = rows.withWatermark("ts", STATE_KEPT_FOR).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+    return dealt.groupBy("bucket").applyInPandasWithState(
+        run, output, "states string", "append", GroupStateTimeout.ProcessingTimeTimeout)
 
-# --- deduplication ------------------------------------------------------------
-
-DEDUPE_OUTPUT = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("signature", T.StringType()),
-    T.StructField("kept", T.BooleanType()),
-])
-
-
-def _dedupe_step(rows_state, new_rows, watermark_us):
-    """Re-derive the keep decisions of one signature's recent deliveries; emit those that changed."""
-    rows = rows_state or []
-    for r in new_rows:
-        rows.append([_us(r.ts), int(r.seq), None])
-    rows.sort(key=lambda x: (x[0], x[1]))
-    out, window_end = [], None
-    for row in rows:
-        kept = window_end is None or row[0] >= window_end
-        if kept:
-            window_end = row[0] + DEDUPE_TTL_S * US
-        if row[2] is None or row[2] != kept:
-            out.append((row[1], new_rows[0].k, kept))
-        row[2] = kept
-    return rows, out
 
+# --- deduplication ------------------------------------------------------------
 
-def _dedupe_expiry(rows) -> int:
-    return rows[-1][0] + DEDUPE_TTL_S * US
 
+def _dedupe_step(signature, state, new, watermark):
+    """Decide a signature's deliveries in time order; emit the decisions that are new or changed.
 
-def dedupe_webhook_stream(delivery_stream: DataFrame, path: str) -> DataFrame:
-    """Upserts of the keep/drop decision of every signed delivery on ``path``."""
-    d = (delivery_stream.filter((F.col("path") == path) & F.col("signature").isNotNull()
-                                & (F.col("signature") != ""))
-         .select("seq", "ts", F.col("signature").alias("k")).withWatermark("ts", WATERMARK_DELAY)
-         .withColumn("_b", _bucket(F.col("k"))))
-    fn = _bucketed(_dedupe_step, _dedupe_expiry, ["seq", "signature", "kept"])
-    return d.groupBy("_b").applyInPandasWithState(fn, DEDUPE_OUTPUT, _JSON_STATE, "append",
-                                                  GroupStateTimeout.EventTimeTimeout)
+    ``settled`` is the last kept delivery that late rows can no longer move;
+    what came before it has left the state.
+    """
+    settled, held = state or (None, [])
+    rows = sorted([*held, *([us, seq, None] for us, seq in new)], key=lambda r: r[:2])
+    ttl, out, decided = DEDUPE_TTL_S * US, [], []
+    end = None if settled is None else settled + ttl
+    for us, seq, before in rows:
+        if settled is not None and us < settled:
+            out.append((seq, signature, us + ttl <= settled))
+            continue
+        kept = end is None or us >= end
+        if kept:
+            end = us + ttl
+        if kept != before:
+            out.append((seq, signature, kept))
+        decided.append((us, seq, kept))
+    if end is None or end < watermark:
+        return None, out
+    final = [n for n, (us, _, kept) in enumerate(decided) if kept and us < watermark - ttl]
+    if final:
+        settled, decided = decided[final[-1]][0], decided[final[-1] + 1:]
+    return (settled, decided), out
+
+
+def dedupe_webhook_stream(delivery_stream: DataFrame, path: str, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Upserts of the keep/drop decision of every delivery on ``path``; unsigned ones are always kept."""
+    d = delivery_stream.filter(F.col("path") == path)
+    signed = F.coalesce(F.col("signature") != "", F.lit(False))
+    rows = d.filter(signed).select(F.col("signature").alias("key"), "ts", F.unix_micros("ts").alias("us"), "seq")
+    decided = _per_key(rows, _dedupe_step, "seq long, signature string, kept boolean", buckets)
+    return decided.unionByName(d.filter(~signed).select("seq", "signature", F.lit(True).alias("kept")))
 
 
 # --- rate limiting --------------------------------------------------------------
 
-RATE_OUTPUT = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("rule", T.StringType()),
-    T.StructField("allowed", T.BooleanType()),
-])
-
 
-def _rate_step(window, rows, watermark_us):
-    """Arrival-order decisions of one counter key; the window is [start, end) with a count."""
-    start, end, count = window if window else (None, None, 0)
+def _rate_step(key, window, new, watermark):
+    """Decide one counter's requests in arrival order; ``window`` is its end and the calls allowed in it."""
+    end, count = window or (None, 0)
     out = []
-    for r in sorted(rows, key=lambda x: x.seq):
-        if r.rule == EXEMPT_RULE:
-            out.append((int(r.seq), r.rule, True))
-            continue
-        ts = _us(r.ts)
-        if start is None or ts >= end:
-            start, end, count = ts, ts + int(r.period) * US, 0
-        allowed = count < int(r.calls)
-        if allowed:
-            count += 1
-        out.append((int(r.seq), r.rule, allowed))
-    return ([start, end, count] if start is not None else None), out
+    for us, seq, rule, calls, period in sorted(new, key=lambda r: r[1]):
+        if end is None or us >= end:
+            end, count = us + period * US, 0
+        out.append((seq, rule, count < calls))
+        count += count < calls
+    return (None if end is None or end < watermark else (end, count)), out
 
 
-def rate_limit_stream(log_stream: DataFrame) -> DataFrame:
-    """Arrival-order anchored-window decisions per counter key."""
-    r = (with_rules(log_stream).select("seq", "ts", "rule", "calls", "period", F.col("_key").alias("k"))
-         .withWatermark("ts", WATERMARK_DELAY).withColumn("_b", _bucket(F.col("k"))))
-    fn = _bucketed(_rate_step, lambda w: w[1], ["seq", "rule", "allowed"])
-    return r.groupBy("_b").applyInPandasWithState(fn, RATE_OUTPUT, _JSON_STATE, "append",
-                                                  GroupStateTimeout.EventTimeTimeout)
+def rate_limit_stream(log_stream: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Arrival-order anchored-window decisions, one per request."""
+    r = with_rules(log_stream)
+    exempt = F.col("rule") == EXEMPT_RULE
+    rows = r.filter(~exempt).select(F.col("_key").alias("key"), "ts", F.unix_micros("ts").alias("us"), "seq", "rule",
+                                    "calls", "period")
+    decided = _per_key(rows, _rate_step, "seq long, rule string, allowed boolean", buckets)
+    return decided.unionByName(r.filter(exempt).select("seq", "rule", F.lit(True).alias("allowed")))
 
 
 # --- IP bans ------------------------------------------------------------------
 
-BAN_OUTPUT = T.StructType([
-    T.StructField("ip", T.StringType()), T.StructField("session_start", T.TimestampType()),
-    T.StructField("ban_start", T.TimestampType()), T.StructField("ban_end", T.TimestampType()),
-    T.StructField("failures", T.LongType()), T.StructField("deleted", T.BooleanType()),
-])
 
+def _bans(ip, sessions) -> dict:
+    return {first[0]: (ip, first[0], first[-1], last + BAN_TTL_S * US, count)
+            for first, last, count in sessions if count >= BAN_THRESHOLD}
+
+
+def _ban_step(ip, state, new, watermark):
+    """Merge failures into an address's sessions; emit changed bans, and tombstones of those that merged.
 
-def _ban_sessions(rows: list) -> list[list]:
-    sessions: list[list] = []
-    for row in rows:
-        if sessions and row[0] - sessions[-1][-1][0] <= BAN_TTL_S * US:
-            sessions[-1].append(row)
+    A session is its earliest failures up to the threshold, its last one and
+    their number, so it stays small however many failures it has.
+    """
+    sessions = state or []
+    before = _bans(ip, sessions)
+    merged: list[tuple] = []
+    for first, last, count in sorted([*sessions, *(([us], us, 1) for us, _ in new)], key=lambda s: s[0][0]):
+        if merged and first[0] - merged[-1][1] <= BAN_TTL_S * US:
+            first0, last0, count0 = merged.pop()
+            merged.append((sorted([*first0, *first])[:BAN_THRESHOLD], max(last0, last), count0 + count))
         else:
-            sessions.append([row])
-    return sessions
-
-
-def _ban_step(s, new_rows, watermark_us):
-    """Re-derive one address's open failure sessions; emit changed bans and tombstones."""
-    ip = new_rows[0].k
-    s = s or {"rows": [], "emitted": {}}
-    for r in new_rows:
-        s["rows"].append([_us(r.ts), int(r.seq)])
-    s["rows"].sort()
-    sessions = _ban_sessions(s["rows"])
-    current = {}
-    for sess in sessions:
-        if len(sess) >= BAN_THRESHOLD:
-            current[str(sess[0][0])] = [sess[BAN_THRESHOLD - 1][0], sess[-1][0] + BAN_TTL_S * US, len(sess)]
-    out = [(ip, int(k), b[0], b[1], b[2], False) for k, b in current.items() if s["emitted"].get(k) != b]
-    out += [(ip, int(k), b[0], b[1], b[2], True) for k, b in s["emitted"].items() if k not in current]
-    open_rows, emitted = [], {}
-    for sess in sessions:
-        if sess[-1][0] + BAN_TTL_S * US >= watermark_us:
-            open_rows.extend(sess)
-            if str(sess[0][0]) in current:
-                emitted[str(sess[0][0])] = current[str(sess[0][0])]
-    return ({"rows": open_rows, "emitted": emitted} if open_rows else None), out
-
-
-def _ban_expiry(s) -> int:
-    return s["rows"][-1][0] + BAN_TTL_S * US
-
-
-def _ban_frames(batches):
-    for pdf in batches:
-        for c in ("session_start", "ban_start", "ban_end"):
-            pdf[c] = pd.to_datetime(pdf[c], unit="us")
-        yield pdf
-
-
-def ip_ban_stream(log_stream: DataFrame) -> DataFrame:
-    """Upserts (and tombstones) of ban sessions per IP, emitted when the fifth failure arrives."""
-    f = (log_stream.filter(F.col("failed") == F.lit(True)).select("seq", "ts", F.col("ip").alias("k"))
-         .withWatermark("ts", WATERMARK_DELAY).withColumn("_b", _bucket(F.col("k"))))
-    inner = _bucketed(_ban_step, _ban_expiry, ["ip", "session_start", "ban_start", "ban_end", "failures", "deleted"])
+            merged.append((list(first), last, count))
+    after = _bans(ip, merged)
+    out = [(*ban, False) for start, ban in after.items() if before.get(start) != ban]
+    out += [(*ban, True) for start, ban in before.items() if start not in after]
+    open_ = [s for s in merged if s[1] + BAN_TTL_S * US >= watermark]
+    return open_ or None, out
 
-    def fn(key, batches, state):
-        return _ban_frames(inner(key, batches, state))
 
-    return f.groupBy("_b").applyInPandasWithState(fn, BAN_OUTPUT, _JSON_STATE, "append",
-                                                  GroupStateTimeout.EventTimeTimeout)
+def ip_ban_stream(log_stream: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Upserts (and tombstones) of ban sessions per IP, emitted when the fifth failure arrives."""
+    failures = log_stream.filter("failed").select(F.col("ip").alias("key"), "ts", F.unix_micros("ts").alias("us"), "seq")
+    bans = _per_key(failures, _ban_step, "ip string, session_start long, ban_start long, ban_end long, failures long, "
+                    "deleted boolean", buckets)
+    return bans.withColumns({c: F.timestamp_micros(c) for c in ("session_start", "ban_start", "ban_end")})
