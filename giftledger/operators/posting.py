@@ -9,7 +9,7 @@ request key), which is what sequential application yields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftledger.functions.codes import minor_units_float, share_code
@@ -32,21 +32,26 @@ def match_attempts(otp_log: DataFrame) -> DataFrame:
     code issued at most five minutes before is consumed by the first attempt
     (in ts, id order) that reaches it.
 
-    Every challenge is resolved independently: its consumer is the earliest
-    matching attempt in ``[issued, issued + 5 min)``.  The equi-join key adds
-    a five-minute bucket so a busy phone is spread over many join keys.
+    Every challenge is resolved independently: its consumer is the next
+    matching attempt, if that comes within five minutes.  Time is cut into
+    five-minute buckets, so the next attempt is in the challenge's own bucket or
+    the first one of the following bucket, and no challenge meets all attempts.
     """
-    sends = otp_log.filter((F.col("kind") == "send") & F.col("otp").isNotNull()).select(
-        F.col("id").alias("cid"), "phone", "otp", F.col("ts").alias("cts"))
+    bucket = F.floor(F.unix_micros("ts") / (5 * 60 * 1_000_000)).alias("_b")
+    coded = otp_log.filter(F.col("otp").isNotNull() & F.col("kind").isin("send", "verify")).select(
+        "phone", "otp", "ts", bucket, F.when(F.col("kind") == "send", F.col("id")).alias("cid"),
+        F.when(F.col("kind") == "verify", F.struct(F.col("ts").alias("ats"), F.col("id").alias("aid"))).alias("attempt"))
     tries = otp_log.filter(F.col("kind") == "verify").select(
         F.col("id").alias("aid"), "phone", "otp", F.col("ts").alias("ats"))
-    bucket_us = 5 * 60 * 1_000_000
-    sends_b = sends.withColumn("_b", F.explode(F.array(
-        F.floor(F.unix_micros("cts") / bucket_us), F.floor(F.unix_micros("cts") / bucket_us) + 1)))
-    tries_b = tries.filter(F.col("otp").isNotNull()).withColumn("_b", F.floor(F.unix_micros("ats") / bucket_us))
-    pairs = sends_b.join(tries_b, ["phone", "otp", "_b"]).filter(
-        (F.col("ats") >= F.col("cts")) & (F.col("ats") < F.col("cts") + F.expr(f"INTERVAL {OTP_VALIDITY}")))
-    consumer = pairs.groupBy("cid").agg(F.min_by("aid", F.struct("ats", "aid")).alias("aid"))
+    latest_first = Window.partitionBy("phone", "otp", "_b").orderBy(
+        F.desc("ts"), F.desc_nulls_last("attempt")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = coded.withColumn("own", F.last("attempt", ignorenulls=True).over(latest_first)).filter("cid IS NOT NULL")
+    following = coded.filter("attempt IS NOT NULL").groupBy("phone", "otp", (F.col("_b") - 1).alias("_b")).agg(
+        F.min("attempt").alias("following"))
+    reached = own.join(following, ["phone", "otp", "_b"], "left").select(
+        "cid", "ts", F.coalesce("own", "following").alias("next")).filter(
+        F.col("next.ats") < F.col("ts") + F.expr(f"INTERVAL {OTP_VALIDITY}"))
+    consumer = reached.groupBy("cid").agg(F.min("next").alias("next")).select("cid", "next.aid")
     consumed = consumer.groupBy("aid").agg(F.count(F.lit(1)).alias("consumed"))
     return (tries.join(consumed, "aid", "left")
             .select(F.col("aid").alias("id"), "phone", "ats",
