@@ -122,9 +122,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = stored(
         map_texts(keyed, text_col, suspects, "lines array<struct<line: binary, n: int>>", ["_row_id", "_row_hash"])
         .select("_row_id", "_row_hash", F.inline("lines")), "repeated-lines")
-    repeated = found.groupBy("line").agg(
+    # Stored, so that Spark can split the join of a line that very many documents have.
+    repeated = stored(found.groupBy("line").agg(
         F.count("*").alias("docs"), F.min(F.struct("_row_id", "_row_hash", "n")).alias("first")
-    ).filter(F.col("docs") >= min_docs).select("line", "first")
+    ).filter(F.col("docs") >= min_docs).select("line", "first"), "repeated-lines")
     stays = F.lit(False)
     if keep_first:
         stays = F.struct("_row_id", "_row_hash", "n") == F.col("first")
