@@ -14,15 +14,18 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has two columns, ``a`` and ``b``, of one sortable type.  Each
     round hangs larger neighbours onto the smallest one and then smaller ones,
     which takes a number of rounds logarithmic in the longest path.  Every
-    round is written to the shared scratch folder.  No links give no rows.
+    step is written to the shared scratch folder; as a table of its own, the
+    smallest neighbour of a node joins its many links in as many tasks as
+    Spark splits them into.  No links give no rows.
     """
     edges = stored(_downward(links), "component-links")
     before = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        outer = _downward(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
-        least = outer.groupBy("a").agg(F.min("b").alias("m"))
+        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "component-least")
+        outer = stored(_downward(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))),
+                       "component-links")
+        least = stored(outer.groupBy("a").agg(F.min("b").alias("m")), "component-least")
         inner = outer.join(least, "a")
         edges = stored(_downward(inner.select(F.col("b").alias("a"), F.col("m").alias("b"))
                                  .unionAll(least.select("a", F.col("m").alias("b")))), "component-links")

@@ -138,8 +138,8 @@ def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
             .mapInArrow(join, "a long, b long"))
 
 
-def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's fingerprint with its root, and per root its smallest id and the row that stands for it."""
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, distance: int) -> tuple[DataFrame, ...]:
+    """Every row's fingerprint, every fingerprint's root, and per root its smallest id and the row that stands for it."""
     keyed = docs.select(F.col(id_col).alias("_id"), text_hash(text_col).alias("_hash"), F.col(text_col).alias("_text"))
     found = stored(map_texts(keyed, "_text", lambda texts: [
         (_signed(fingerprint(t, shingle)),) for t in texts], "_print long", ["_id", "_hash"]), "fingerprints")
@@ -149,7 +149,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, distance
     rooted = stored(prints.join(linked, F.col("print") == F.col("node"), "left")
                     .select("print", "least", "keeper", F.coalesce("root", "print").alias("root")), "fingerprint-roots")
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"), F.min("keeper").alias("keeper"))
-    return found.join(rooted.select("print", "root"), F.col("_print") == F.col("print")), groups
+    return found, rooted.select("print", "root"), groups
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
@@ -161,8 +161,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are linked like any other; a null id never names a component unless all
     its ids are null.  An empty table gives an empty result.
     """
-    rows, groups = _grouped(docs, id_col, text_col, shingle, distance)
-    return rows.join(groups.select("root", "component_id"), "root").select(
+    rows, rooted, groups = _grouped(docs, id_col, text_col, shingle, distance)
+    # Stored, so that Spark can split the join of a group that holds many fingerprints.
+    named = rooted.join(stored(groups.select("root", "component_id"), "fingerprint-groups"), "root")
+    return rows.join(named, F.col("_print") == F.col("print")).select(
         F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -173,7 +175,7 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Among rows with one id the smallest hash of text decides; of rows that are
     equal in both, one stays.  A row without an id stays if its whole group has none.
     """
-    _, groups = _grouped(docs, id_col, text_col, shingle, distance)
+    _, _, groups = _grouped(docs, id_col, text_col, shingle, distance)
     keepers = groups.select(F.col("keeper._id").alias("_keep_id"), F.col("keeper._hash").alias("_keep_hash"))
     keyed = docs.withColumns({"_row_id": F.col(id_col), "_row_hash": text_hash(text_col)})
     return keyed.join(keepers, F.col("_row_id").eqNullSafe(F.col("_keep_id")) & (F.col("_row_hash") == F.col("_keep_hash")),
