@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions.codes import minor_units_exact, minor_units_float
@@ -34,6 +34,17 @@ def ilike_pattern(q: str) -> str:
     return "%" + "".join(out) + "%"
 
 
+def _matching_gifts(occasions: DataFrame, gifts: DataFrame, q: str, *more: str) -> DataFrame:
+    """Completed gifts of known occasions whose sender name or address contains ``q``."""
+    if len(q) < 2:
+        raise ValueError("search text needs at least 2 characters")
+    pattern = ilike_pattern(q)
+    g = completed_gifts(gifts.select("id", "event_id", "sender_name", "address", "amount", "type",
+                                     "created_at", "status", *more))
+    g = g.filter(F.col("sender_name").ilike(pattern) | F.col("address").ilike(pattern))
+    return g.join(occasions.select(F.col("id").alias("event_id")), "event_id", "left_semi")
+
+
 def search_gifts(occasions: DataFrame, gifts: DataFrame, q: str, as_of, event_id=None,
                  page: int = 1, page_size: int = 10) -> DataFrame:
     """Completed gifts whose sender name or address contains ``q`` (case-insensitive).
@@ -41,15 +52,9 @@ def search_gifts(occasions: DataFrame, gifts: DataFrame, q: str, as_of, event_id
     ``%`` and ``_`` in ``q`` are wildcards.  Per occasion, newest first, one
     page, with the occasion's match count.
     """
-    if len(q) < 2:
-        raise ValueError("search text needs at least 2 characters")
-    pattern = ilike_pattern(q)
-    g = completed_gifts(gifts.select("id", "event_id", "sender_name", "address", "amount", "type",
-                                     "created_at", "status"))
     if event_id is not None:
-        g = g.filter(F.col("event_id") == event_id)
-    g = g.filter(F.col("sender_name").ilike(pattern) | F.col("address").ilike(pattern))
-    g = g.join(occasions.select(F.col("id").alias("event_id")), "event_id", "left_semi")
+        gifts = gifts.filter(F.col("event_id") == event_id)
+    g = _matching_gifts(occasions, gifts, q)
     pages = first_page(g, ["event_id"], newest_first(), page, page_size)
     counts = page_counts(g, ["event_id"], page_size)
     return (pages.join(counts, "event_id")
@@ -140,6 +145,35 @@ def gift_details(gifts: DataFrame, occasions: DataFrame, requests: DataFrame | N
         "created_at", receipt_time(F.col("created_at")).alias("created_text"), "event_name", "event_date")
 
 
+def search_pages(occasions: DataFrame, gifts: DataFrame, q: str, as_of, page_size: int = 10) -> DataFrame:
+    """Every page of every occasion's search result, and the first page past its end.
+
+    ``items`` holds a page's gifts by position.  Past the end it is empty, and
+    the counts are 0 there, as a reader who pages too far is told.
+    """
+    ranked = ordered_rank(_matching_gifts(occasions, gifts, q, "location"), ["event_id"], newest_first(), "rank")
+    place = F.col("rank") - 1
+    item = F.struct(
+        (place % page_size + 1).cast("int").alias("position"), "id", "sender_name",
+        F.col("address").alias("sender_address"), "amount", "type", "created_at", "location",
+        time_ago(F.col("created_at"), as_of).alias("time_ago"))
+    filled = ranked.groupBy("event_id", (F.floor(place / page_size) + 1).cast("int").alias("page")).agg(
+        F.array_sort(F.collect_list(item)).alias("items"))
+    counts = page_counts(ranked, ["event_id"], page_size)
+    last = F.coalesce("total_pages", F.lit(0))
+    pages = (occasions.select(F.col("id").alias("event_id")).distinct().join(counts, "event_id", "left")
+             .select("event_id", "total_count", "total_pages", F.explode(F.sequence(F.lit(1), (last + 1).cast("int"))).alias("page")))
+    r = pages.join(filled, ["event_id", "page"], "left")
+
+    def shown(c: str) -> Column:
+        return F.when(F.col("items").isNotNull(), F.col(c)).otherwise(F.lit(0)).cast("bigint")
+
+    return r.select(
+        "event_id", "page", F.coalesce("items", F.array().cast(filled.schema["items"].dataType)).alias("items"),
+        shown("total_count").alias("total_count"), shown("total_pages").alias("total_pages"),
+        (F.col("page") * page_size < shown("total_count")).alias("has_next"), (F.col("page") > 1).alias("has_previous"))
+
+
 def list_occasions(occasions: DataFrame, users: DataFrame, creator_id=None) -> DataFrame:
     """Each creator's occasions, latest event date first, with the creator's name.
 
@@ -193,15 +227,18 @@ def resolve_share_codes(codes: DataFrame, occasions: DataFrame) -> DataFrame:
                     "created_at"))
 
 
+def qr_payload(event_id: str = "id") -> Column:
+    """The JSON text that an occasion's QR code holds."""
+    return F.to_json(F.struct(F.col(event_id).cast("string").alias("event_id"), F.col("share_code"),
+                              F.lit(QR_TYPE_TAG).alias("type")), {"ignoreNullFields": "false"})
+
+
 def share_cards(occasions: DataFrame, force_refresh: bool = False) -> DataFrame:
     """Share card fields, QR payload JSON and whether the QR image must be rendered."""
-    payload = F.to_json(F.struct(F.col("id").cast("string").alias("event_id"), F.col("share_code"),
-                                 F.lit(QR_TYPE_TAG).alias("type")),
-                        {"ignoreNullFields": "false"})
     stale = F.col("qr_code").isNull() | (F.col("qr_code") == "")
     return occasions.select(
         F.col("id").alias("event_id"), "event_name", "event_date", "guardian_name", "village", "share_code",
-        payload.alias("qr_payload"), (F.lit(force_refresh) | stale).alias("needs_render"))
+        qr_payload().alias("qr_payload"), (F.lit(force_refresh) | stale).alias("needs_render"))
 
 
 def merge_rendered_cards(occasions: DataFrame, rendered: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -97,25 +97,31 @@ def record_logins(users: DataFrame, attempts: DataFrame) -> tuple[DataFrame, Dat
     return out, unknown
 
 
-def create_occasions(occasions: DataFrame, requests: DataFrame) -> DataFrame:
+def create_occasions(occasions: DataFrame, requests: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Validate creation requests, derive share codes, reject collisions.
 
     ``requests`` carries ``key`` (the request key, processed in ascending
     order), ``creator_id`` and the occasion fields.  A code collides with a
     stored code or with the code of an earlier accepted request; the first
-    otherwise-valid request per code is the one accepted.
+    otherwise-valid request per code is the one accepted.  With ``users`` the
+    creator must be one of them.
     """
     stored = occasions.filter(F.col("share_code").isNotNull()).select(
         F.col("share_code").alias("code")).distinct().withColumn("_stored", F.lit(True))
     r = (requests.withColumn("_errors", occasion_errors())
          .withColumn("code", share_code(F.col("key")))
          .join(stored, "code", "left"))
-    candidate = (F.size("_errors") == 0) & F.col("creator_id").isNotNull() & F.col("_stored").isNull()
+    creator, missing = F.col("creator_id").isNotNull(), "creator_required"
+    if users is not None:
+        r = r.join(users.select(F.col("id").alias("creator_id")).distinct().withColumn("_known", F.lit(True)),
+                   "creator_id", "left")
+        creator, missing = F.col("_known").isNotNull(), "creator_not_found"
+    candidate = (F.size("_errors") == 0) & creator & F.col("_stored").isNull()
     first = (r.filter(candidate).groupBy("code").agg(F.min("key").alias("_first_key")))
     r = r.join(first, "code", "left")
     collides = F.col("_stored").isNotNull() | F.coalesce(F.col("_first_key") < F.col("key"), F.lit(False))
     reasons = F.concat(F.col("_errors"), F.array_compact(F.array(
-        F.when(F.col("creator_id").isNull(), F.lit("creator_required")),
+        F.when(~creator, F.lit(missing)),
         F.when(collides, F.lit("code_collision")))))
     r = r.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
     zero = F.lit(0).cast("decimal(20,2)")

@@ -8,7 +8,7 @@ per task before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftledger.functions.labels import day_label, time_ago
@@ -311,3 +311,23 @@ def occasion_peak_hours(occasions: DataFrame, gifts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("gifts"), F.sum("amount").cast(SUM_MONEY).alias("amount"))
     w = Window.partitionBy("event_id").orderBy(F.col("gifts").desc(), F.col("hour").asc())
     return (hourly.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r"))
+
+
+def plain_text(text: Column) -> Column:
+    """Lower case, with each run of Unicode white space made one space and none at the ends; NULL is empty."""
+    return F.lower(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"(?U)\s+", " ")))
+
+
+def giver_book(occasions: DataFrame, gifts: DataFrame) -> DataFrame:
+    """Each host's givers over all their occasions, told apart by name and address however typed."""
+    g = completed_gifts(gifts.select("id", "event_id", "sender_name", "address", "amount", "created_at", "status"))
+    hosts = occasions.filter(F.col("creator_id").isNotNull()).select(F.col("id").alias("event_id"), "creator_id").distinct()
+    who = ["creator_id", "giver_name", "giver_address"]
+    # Per occasion first: the distinct occasions are then a plain count.
+    per_occasion = (g.select("event_id", plain_text(F.col("sender_name")).alias("giver_name"),
+                             plain_text(F.col("address")).alias("giver_address"), "amount", "created_at")
+                    .join(hosts, "event_id").groupBy(*who, "event_id")
+                    .agg(F.count(F.lit(1)).alias("gifts"), F.sum("amount").alias("amount"), F.max("created_at").alias("last_gift_at")))
+    return per_occasion.groupBy(*who).agg(
+        F.sum("gifts").alias("gifts"), F.count(F.lit(1)).alias("occasions"), F.sum("amount").cast("decimal(30,2)").alias("amount"),
+        F.max("last_gift_at").alias("last_gift_at"))

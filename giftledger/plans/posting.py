@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftledger import AS_OF
-from giftledger.operators import lookups, posting
+from giftledger.operators import lookups, posting, references
 from giftledger.plans.reports import _t
 from giftledger.session import run_folder
 from giftledger.sources.ledger import LEDGER_COLUMNS, load_ledger, read_table
@@ -180,6 +180,74 @@ def gift_intake(spark: SparkSession, root: str) -> DataFrame:
     return outcome
 
 
+def occasion_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts' requests for new occasions: validated, given share codes, and share cards ordered for those accepted."""
+    occasions, users = _t(spark, root, "occasions"), _t(spark, root, "users")
+    requests = spark.read.parquet(f"{root.rstrip('/')}/occasion_requests.parquet")
+    folder = run_folder(spark, "occasion_intake")
+    posting.create_occasions(occasions, requests.withColumn("key", F.col("seq")), users).write.parquet(f"{folder}/decided")
+    decided = spark.read.parquet(f"{folder}/decided")
+    new = posting.new_occasion_rows(decided).join(
+        requests.select(F.xxhash64(F.lit("occasion"), F.col("seq")).alias("id"), F.col("ts").alias("created_at")), "id")
+    posting.assert_new_ids(new, occasions)
+    cards = lookups.share_cards(new.withColumn("qr_code", F.lit(None).cast("string")))
+    publish(spark, "occasion_intake", {"occasions": occasions.unionByName(new, allowMissingColumns=True), "share_cards": cards},
+            {"rejected": decided.filter(~F.col("accepted"))}, folder)
+    event_id = F.when(F.col("accepted"), F.xxhash64(F.lit("occasion"), F.col("source_id")))
+    return decided.withColumn("event_id", event_id).select(
+        F.col("source_id").alias("seq"), "accepted", "reasons", "event_id", "share_code", "status",
+        F.when(F.col("accepted"), lookups.qr_payload("event_id")).alias("qr_payload"))
+
+
+#: All columns but the new ids and what contains them.
+OCCASION_INTAKE_SQL = """
+WITH r AS (SELECT *, 'SG' || lpad(upper(to_base(CAST(('0x' || substr(sha256(CAST(seq AS VARCHAR)), 1, 10)) AS BIGINT), 32)),
+                                  8, '0') AS code FROM occasion_requests),
+e AS (SELECT *, list_filter([
+        CASE WHEN event_name IS NULL OR length(event_name) < 3 OR length(event_name) > 200 THEN 'event_name_length' END,
+        CASE WHEN event_date IS NULL THEN 'event_date_required' END,
+        CASE WHEN length(guardian_name) > 100 THEN 'guardian_name_length' END,
+        CASE WHEN length(village) > 100 THEN 'village_length' END,
+        CASE WHEN length(location) > 200 THEN 'location_length' END,
+        CASE WHEN creator_id IS NULL OR creator_id NOT IN (SELECT id FROM users) THEN 'creator_not_found' END],
+        lambda x: x IS NOT NULL) AS errs,
+        code IN (SELECT share_code FROM occasions WHERE share_code IS NOT NULL) AS stored FROM r),
+f AS (SELECT code, min(seq) AS first_seq FROM e WHERE len(errs) = 0 AND NOT stored GROUP BY code),
+x AS (SELECT e.*, list_concat(errs, CASE WHEN stored OR coalesce(first_seq < seq, false) THEN ['code_collision'] ELSE [] END)
+             AS reasons FROM e LEFT JOIN f USING (code))
+SELECT seq, len(reasons) = 0 AS accepted, reasons, CASE WHEN len(reasons) = 0 THEN code END AS share_code,
+       CASE WHEN len(reasons) = 0 THEN 'active' END AS status
+FROM x
+"""
+
+
+def repair_references(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed or cleared so that every reference between ledger tables holds."""
+    tables = {name: _t(spark, root, name) for name in LEDGER_TABLES}
+    folder = run_folder(spark, "repair_references")
+    references.broken_references(tables).write.parquet(f"{folder}/changes")
+    changes = spark.read.parquet(f"{folder}/changes")
+    after, removed = references.repaired(tables, changes)
+    publish(spark, "repair_references", after, {f"removed/{name}": rows for name, rows in removed.items()}, folder)
+    return changes
+
+
+REPAIR_REFERENCES_SQL = """
+WITH b AS (
+  SELECT 'wallets' AS table_name, id AS row_id, 'user_id' AS col FROM wallets WHERE user_id NOT IN (SELECT id FROM users)
+  UNION SELECT 'sender_profiles', id, 'user_id' FROM sender_profiles WHERE user_id NOT IN (SELECT id FROM users)
+  UNION SELECT 'occasions', id, 'creator_id' FROM occasions WHERE creator_id NOT IN (SELECT id FROM users)
+  UNION SELECT 'gifts', id, 'sender_id' FROM gifts WHERE sender_id NOT IN (SELECT id FROM users)
+  UNION SELECT 'gifts', id, 'receiver_id' FROM gifts WHERE receiver_id NOT IN (SELECT id FROM users)
+  UNION SELECT 'gifts', id, 'event_id' FROM gifts WHERE event_id NOT IN (SELECT id FROM occasions)
+  UNION SELECT 'payments', id, 'transaction_id' FROM payments WHERE transaction_id NOT IN (SELECT id FROM gifts))
+SELECT table_name, row_id, CASE WHEN table_name = 'occasions' THEN 'cleared' ELSE 'removed' END AS action,
+       list(col ORDER BY col) AS broken, false AS cascaded FROM b GROUP BY table_name, row_id
+UNION SELECT 'payments', id, 'removed', ['transaction_id'], true FROM payments
+WHERE transaction_id IN (SELECT row_id FROM b WHERE table_name = 'gifts')
+"""
+
+
 def merge_rendered_cards(spark: SparkSession, root: str) -> DataFrame:
     """Rendered QR images stored back on their occasions, for the share-card refresh loop."""
     occasions = _t(spark, root, "occasions")

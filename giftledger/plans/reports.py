@@ -249,6 +249,47 @@ FROM r WHERE rn <= 10
 """
 
 
+def search_gift_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page of the search for 'sha' in every occasion, up to the first one past the end."""
+    return lookups.search_pages(_t(spark, root, "occasions"), _t(spark, root, "gifts"), SEARCH_TEXT, AS_OF)
+
+
+SEARCH_GIFT_PAGES_SQL = f"""
+WITH g AS (SELECT DISTINCT id, event_id, sender_name, address, amount, type, created_at, location FROM gifts
+           WHERE status = 'completed' AND (lower(sender_name) LIKE '%sha%' OR lower(address) LIKE '%sha%')),
+r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY created_at DESC NULLS FIRST, id) - 1 AS place FROM g),
+i AS (SELECT event_id, place // 10 + 1 AS page, list({{'position': place % 10 + 1, 'id': id, 'sender_name': sender_name,
+        'sender_address': address, 'amount': amount, 'type': type, 'created_at': created_at, 'location': location,
+        'time_ago': {TIME_AGO_EXPR}}} ORDER BY place) AS items FROM r GROUP BY 1, 2),
+n AS (SELECT o.id AS event_id, count(g.id) AS n FROM (SELECT DISTINCT id FROM occasions) o
+      LEFT JOIN g ON g.event_id = o.id GROUP BY 1),
+p AS (SELECT event_id, n, unnest(range(1, (n + 9) // 10 + 2)) AS page FROM n)
+SELECT event_id, CAST(page AS INTEGER) AS page, coalesce(items, []) AS items,
+       CASE WHEN items IS NULL THEN 0 ELSE n END AS total_count,
+       CASE WHEN items IS NULL THEN 0 ELSE (n + 9) // 10 END AS total_pages,
+       items IS NOT NULL AND page * 10 < n AS has_next, page > 1 AS has_previous
+FROM p LEFT JOIN i USING (event_id, page)
+"""
+
+
+def giver_book(spark: SparkSession, root: str) -> DataFrame:
+    """Each host's givers over all their occasions, to look up before giving back."""
+    return reports.giver_book(_t(spark, root, "occasions"), _t(spark, root, "gifts"))
+
+
+_PLAIN_TEXT = (r"lower(trim(regexp_replace(coalesce({}, ''), '[\s\x0B\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}"
+               r"\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+', ' ', 'g')))")
+
+GIVER_BOOK_SQL = f"""
+WITH g AS (SELECT DISTINCT id, event_id, sender_name, address, amount, created_at FROM gifts WHERE status = 'completed'),
+o AS (SELECT DISTINCT id AS event_id, creator_id FROM occasions WHERE creator_id IS NOT NULL)
+SELECT creator_id, {_PLAIN_TEXT.format("sender_name")} AS giver_name, {_PLAIN_TEXT.format("address")} AS giver_address,
+       count(*) AS gifts, count(DISTINCT event_id) AS occasions, CAST(sum(amount) AS DECIMAL(30,2)) AS amount,
+       max(created_at) AS last_gift_at
+FROM g JOIN o USING (event_id) GROUP BY 1, 2, 3
+"""
+
+
 def gift_history(spark: SparkSession, root: str) -> DataFrame:
     """Per user, first page of completed gifts sent or received."""
     return lookups.gift_history(_t(spark, root, "occasions"), _t(spark, root, "gifts"), AS_OF)

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["users", "wallets", "occasions", "gifts", "payments", "sender_profiles", "webhook_deliveries",
-          "request_log", "otp_log", "gateway_replies", "rendered_cards", "gift_requests", "profile_changes"]
+          "request_log", "otp_log", "gateway_replies", "rendered_cards", "gift_requests", "profile_changes", "occasion_requests"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -44,10 +44,10 @@ def norm(v, places: int = 6):
         return ("d", v.isoformat())
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, places)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x, places) for x in v)
     if hasattr(v, "asDict"):
         return tuple(sorted((k, norm(x, places)) for k, x in v.asDict().items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x, places) for x in v)
     return ("s", str(v))
 
 
