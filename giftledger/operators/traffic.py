@@ -185,6 +185,11 @@ def sessions(df: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
     return gap_sessions(df, keys, gap_s).withColumnRenamed("session_start", "session")
 
 
+def count_while_open(as_of) -> Column:
+    """A session's deliveries while it is still open at ``as_of``, else 0."""
+    return F.when(F.col("session_end") > F.to_timestamp(F.lit(as_of)), F.col("deliveries")).otherwise(F.lit(0)).cast("bigint")
+
+
 def webhook_delivery_counts(deliveries: DataFrame, as_of, ttl_s: int = DELIVERY_TTL_S) -> DataFrame:
     """Deliveries per (signature, path) in sessions that each delivery renews for ``ttl_s``."""
     d = deliveries.filter(F.col("signature").isNotNull() & (F.col("signature") != ""))
@@ -192,9 +197,8 @@ def webhook_delivery_counts(deliveries: DataFrame, as_of, ttl_s: int = DELIVERY_
     agg = s.groupBy("signature", "path", "session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("deliveries"))
     end = F.col("_last") + F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {ttl_s})")
-    return agg.select("signature", "path", "session_start", end.alias("session_end"), "deliveries",
-                      F.when(end > F.to_timestamp(F.lit(as_of)), F.col("deliveries")).otherwise(F.lit(0))
-                      .cast("bigint").alias("current_count"))
+    return agg.select("signature", "path", "session_start", end.alias("session_end"), "deliveries").withColumn(
+        "current_count", count_while_open(as_of))
 
 
 def ip_bans(log: DataFrame, threshold: int = BAN_THRESHOLD, ttl_s: int = BAN_TTL_S) -> DataFrame:

@@ -5,9 +5,9 @@ Rows reach a stream unsorted and possibly late, and none may be lost:
 * settlement keeps, per payment, the highest-seq success seen so far (a
   built-in streaming aggregate), so a lower seq arriving later can add a
   credit but never overwrite a newer status.
-* deduplication, rate limits and IP bans keep a small state per key with
-  ``applyInPandasWithState``, hashed into buckets.  Deduplication and bans follow event time: a late
-  row can change earlier decisions, so they emit upserts.  Rate limits are
+* deduplication, rate limits, IP bans and delivery counts keep a small state per
+  key with ``applyInPandasWithState``, hashed into buckets.  All but rate limits
+  follow event time: a late row can change earlier results, so they emit upserts.  Rate limits are
   decided in arrival order and are final.
 
 Spark drops rows behind the watermark before an operator with an event-time
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from giftledger.operators.settlement import _status_map, payments_by_order
-from giftledger.operators.traffic import BAN_THRESHOLD, BAN_TTL_S, DEDUPE_TTL_S, EXEMPT_RULE, with_rules
+from giftledger.operators.traffic import BAN_THRESHOLD, BAN_TTL_S, DEDUPE_TTL_S, DELIVERY_TTL_S, EXEMPT_RULE, with_rules
 from giftledger.session import run_folder
 from giftledger.sources.webhooks import EVENT_STATUSES, parse_webhooks
 
@@ -182,39 +182,57 @@ def rate_limit_stream(log_stream: DataFrame, buckets: int = STATE_BUCKETS) -> Da
     return decided.unionByName(r.filter(exempt).select("seq", "rule", F.lit(True).alias("allowed")))
 
 
-# --- IP bans ------------------------------------------------------------------
+# --- gap sessions: IP bans and delivery counts ----------------------------------
 
 
-def _bans(ip, sessions) -> dict:
-    return {first[0]: (ip, first[0], first[-1], last + BAN_TTL_S * US, count)
-            for first, last, count in sessions if count >= BAN_THRESHOLD}
+def _session_step(least: int, ttl_s: int) -> Callable:
+    """A step that merges rows into a key's sessions, each renewed for ``ttl_s`` by every row.
 
+    Sessions of ``least`` rows or more are emitted when they change, with the
+    time of row number ``least``, and tombstones when they merge into others.  A
+    session is kept as its earliest rows up to that number, its last one and
+    their count, so it stays small however many rows it has.
+    """
+    ttl = ttl_s * US
 
-def _ban_step(ip, state, new, watermark):
-    """Merge failures into an address's sessions; emit changed bans, and tombstones of those that merged.
+    def shown(key, sessions) -> dict:
+        return {first[0]: (key, first[0], first[-1], last + ttl, count) for first, last, count in sessions if count >= least}
+
+    def step(key, state, new, watermark):
+        sessions = state or []
+        before = shown(key, sessions)
+        merged: list[tuple] = []
+        for first, last, count in sorted([*sessions, *(([row[0]], row[0], 1) for row in new)], key=lambda s: s[0][0]):
+            if merged and first[0] - merged[-1][1] <= ttl:
+                first0, last0, count0 = merged.pop()
+                merged.append((sorted([*first0, *first])[:least], max(last0, last), count0 + count))
+            else:
+                merged.append((list(first), last, count))
+        after = shown(key, merged)
+        out = [(*session, False) for start, session in after.items() if before.get(start) != session]
+        out += [(*session, True) for start, session in before.items() if start not in after]
+        return [s for s in merged if s[1] + ttl >= watermark] or None, out
+
+    return step
 
-    A session is its earliest failures up to the threshold, its last one and
-    their number, so it stays small however many failures it has.
-    """
-    sessions = state or []
-    before = _bans(ip, sessions)
-    merged: list[tuple] = []
-    for first, last, count in sorted([*sessions, *(([us], us, 1) for us, _ in new)], key=lambda s: s[0][0]):
-        if merged and first[0] - merged[-1][1] <= BAN_TTL_S * US:
-            first0, last0, count0 = merged.pop()
-            merged.append((sorted([*first0, *first])[:BAN_THRESHOLD], max(last0, last), count0 + count))
-        else:
-            merged.append((list(first), last, count))
-    after = _bans(ip, merged)
-    out = [(*ban, False) for start, ban in after.items() if before.get(start) != ban]
-    out += [(*ban, True) for start, ban in before.items() if start not in after]
-    open_ = [s for s in merged if s[1] + BAN_TTL_S * US >= watermark]
-    return open_ or None, out
+
+def _sessions(rows: DataFrame, least: int, ttl_s: int, buckets: int) -> DataFrame:
+    found = _per_key(rows, _session_step(least, ttl_s), "key string, session_start long, reached long, session_end long, "
+                     "n long, deleted boolean", buckets)
+    return found.withColumns({c: F.timestamp_micros(c) for c in ("session_start", "reached", "session_end")})
 
 
 def ip_ban_stream(log_stream: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Upserts (and tombstones) of ban sessions per IP, emitted when the fifth failure arrives."""
     failures = log_stream.filter("failed").select(F.col("ip").alias("key"), "ts", F.unix_micros("ts").alias("us"), "seq")
-    bans = _per_key(failures, _ban_step, "ip string, session_start long, ban_start long, ban_end long, failures long, "
-                    "deleted boolean", buckets)
-    return bans.withColumns({c: F.timestamp_micros(c) for c in ("session_start", "ban_start", "ban_end")})
+    return _sessions(failures, BAN_THRESHOLD, BAN_TTL_S, buckets).withColumnsRenamed(
+        {"key": "ip", "reached": "ban_start", "session_end": "ban_end", "n": "failures"})
+
+
+def delivery_count_stream(delivery_stream: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Upserts (and tombstones) of delivery sessions per signature and path, from their first delivery on."""
+    signed = delivery_stream.filter(F.col("signature") != "")
+    names = "signature string, path string"
+    rows = signed.select(F.to_json(F.struct("signature", "path")).alias("key"), "ts", F.unix_micros("ts").alias("us"), "seq")
+    return _sessions(rows, 1, DELIVERY_TTL_S, buckets).withColumn("key", F.from_json("key", names)).select(
+        "key.signature", "key.path", "session_start", "session_end", F.col("n").alias("deliveries"), "deleted")

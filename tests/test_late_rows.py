@@ -56,7 +56,20 @@ def test_late_and_unsigned_deliveries_are_kept_as_in_one_batch(spark, tmp_path):
 
 
 def test_a_busy_address_keeps_a_small_state():
-    state = None
+    step, state = stateful._session_step(traffic.BAN_THRESHOLD, traffic.BAN_TTL_S), None
     for n in range(200):
-        state, _ = stateful._ban_step("ip", state, [(n * 60_000_000 + i, i) for i in range(50)], 0)
+        state, _ = step("ip", state, [(n * 60_000_000 + i, i) for i in range(50)], 0)
     assert len(state) == 1 and len(state[0][0]) == traffic.BAN_THRESHOLD and state[0][2] == 10_000
+
+
+def test_late_delivery_joins_two_sessions(spark, tmp_path):
+    """Made-up deliveries: the last to arrive lies between two sessions, which then are one."""
+    parts = [[(0, T0, WEBHOOK_PATH, "s", "{}"), (1, T0 + dt.timedelta(hours=40), WEBHOOK_PATH, "s", "{}")],
+             [(2, T0 + dt.timedelta(hours=20), WEBHOOK_PATH, "s", "{}"), (3, T0, None, "s", "{}")]]
+    out = _run(spark, tmp_path, "webhook_deliveries", parts, "seq bigint, ts timestamp, path string, signature string, body string",
+               stateful.delivery_count_stream, sinks.upsert_batches, output_mode="append")
+    first = spark.read.parquet(out).filter("_batch = 0 AND deliveries = 1")
+    assert first.count() == 2
+    got = sinks.latest_rows(spark, out, ["signature", "path", "session_start"], deleted="deleted")
+    assert {(r["path"], r["session_start"], r["session_end"], r["deliveries"]) for r in got.collect()} == {
+        (WEBHOOK_PATH, T0, T0 + dt.timedelta(hours=64), 3), (None, T0, T0 + dt.timedelta(hours=24), 1)}
