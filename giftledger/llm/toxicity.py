@@ -7,6 +7,7 @@ that an insult next to a mention of a group can count for more than both alone.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -19,12 +20,12 @@ from giftledger.llm.texts import map_texts, split_words
 
 HASH_BITS = 20
 TRAINING_ROWS = 20_000
-FEATURES = 512
+BATCH_ROWS = 512
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """``slots`` maps a hashed word to its feature (-1: none); one weight and one vector per feature."""
+    """``slots`` maps a hashed word to its feature (-1: not seen in training); one weight and one vector per feature."""
 
     slots: np.ndarray
     bias: float
@@ -50,48 +51,70 @@ def hashed_words(text: bytes) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) & np.uint32((1 << HASH_BITS) - 1)
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 300,
-        penalty: float = 2e-3, seed: int = 7) -> FactorizationMachine:
-    """Fit by full-batch Adam on the words that tell the labels apart best.
+def _batches(terms: list[np.ndarray], labels: np.ndarray, slots: np.ndarray, order: np.ndarray) -> list[tuple]:
+    """Sparse mini-batches: their words, each entry's word and row, the first entry of each row, and the labels."""
+    made = []
+    for rows in np.array_split(order, math.ceil(len(order) / BATCH_ROWS)):
+        sizes = np.array([len(terms[r]) for r in rows])
+        words, at = np.unique(slots[np.concatenate([terms[r] for r in rows])], return_inverse=True)
+        made.append((words, at.astype(np.int32), np.repeat(np.arange(len(rows), dtype=np.int32), sizes),
+                     np.cumsum(sizes) - sizes, labels[rows]))
+    return made
 
-    The ``FEATURES`` words with the largest chi-square statistic take part.
-    Without rows of both labels the model gives every text the base rate.
+
+def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps: int = 800, seed: int = 7) -> FactorizationMachine:
+    """Fit weights and vectors of all words by proximal Adam over sparse mini-batches.
+
+    Every word of the texts takes part, however little it tells alone.  What
+    chance would give a word of its frequency is held back by a penalty, which
+    eases as its weight and vector grow; that of the vectors is higher for longer
+    texts, which have more pairs.  Without rows of both labels the model gives
+    every text the base rate.
     """
-    size, n = 1 << HASH_BITS, len(labels)
-    slots = np.full(size, -1, np.int32)
+    n = len(labels)
     share = float(labels.mean()) if n else 0.0
     prior = min(max(share, 1e-3), 1 - 1e-3)
     bias = float(np.log(prior / (1 - prior)))
     if share in (0.0, 1.0):
-        return FactorizationMachine(slots, bias, np.zeros(0), np.zeros((0, factors)))
-    row = np.repeat(np.arange(n), [len(set(t.tolist())) for t in terms])
-    col = np.concatenate([np.unique(t) for t in terms]).astype(np.int64)
-    seen = np.bincount(col, minlength=size).astype(float)
-    toxic = np.bincount(col, weights=labels[row], minlength=size)
-    expected = seen * share
-    chi = np.where(seen >= 5, (toxic - expected) ** 2 / np.maximum(expected * (1 - share), 1e-9), 0)
-    best = np.argsort(-chi, kind="stable")[:FEATURES]
-    best = best[chi[best] > 0]
-    slots[best] = np.arange(len(best))
-    x = np.zeros((n, len(best)), np.float32)
-    on = slots[col] >= 0
-    x[row[on], slots[col[on]]] = 1
+        return FactorizationMachine(np.full(1 << HASH_BITS, -1, np.int32), bias, np.zeros(0), np.zeros((0, factors)))
+    terms = [np.unique(t) for t in terms]
+    seen = np.bincount(np.concatenate(terms), minlength=1 << HASH_BITS)
+    slots = np.where(seen > 0, np.cumsum(seen > 0) - 1, -1).astype(np.int32)
     rng = np.random.default_rng(seed)
-    params = [np.array([bias]), np.zeros(len(best)), rng.normal(0, 0.01, (len(best), factors))]
-    first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    for step in range(1, epochs + 1):
-        b, w, v = params
-        xv = x @ v.astype(np.float32)
-        z = b[0] + x @ w.astype(np.float32) + 0.5 * ((xv ** 2).sum(axis=1) - x @ (v ** 2).sum(axis=1).astype(np.float32))
-        error = ((_sigmoid(z) - labels) / n).astype(np.float32)
-        pull = error @ x
-        grads = [np.array([error.sum()]), pull + penalty * w / 10,
-                 x.T @ (error[:, None] * xv) - pull[:, None] * v + penalty * v]
-        for i, g in enumerate(grads):
-            first[i] = 0.9 * first[i] + 0.1 * g
-            second[i] = 0.999 * second[i] + 0.001 * g * g
-            params[i] = params[i] - 0.05 * (first[i] / (1 - 0.9 ** step)) / (np.sqrt(second[i] / (1 - 0.999 ** step)) + 1e-8)
-    return FactorizationMachine(slots, float(params[0][0]), params[1], params[2])
+    batches = _batches(terms, labels, slots, rng.permutation(n))
+    spread = np.sqrt(share * (1 - share) * seen[seen > 0])
+    params = np.zeros((len(spread), 1 + factors), np.float32)
+    params[:, 1:] = rng.normal(0, 0.01, (len(spread), factors))
+    # A word's penalty applies only in the batches that have it, so it is larger where these are few.
+    turns = np.bincount(np.concatenate([b[0] for b in batches]), minlength=len(spread))
+    penalty = (np.stack([2 * (spread + 1), 4 * (seen.sum() / n + spread)]) * len(batches) / (n * turns)).astype(np.float32)
+    first, second = np.zeros_like(params), np.zeros_like(params)
+    order = np.concatenate([rng.permutation(len(batches)) for _ in range(math.ceil(steps / len(batches)))])
+    for step, b in enumerate(order):
+        words, at, row, starts, wanted = batches[b]
+        rate = 0.02 * (1 - 0.95 * step / len(order))
+        p = params[words]
+        sums, squares = np.zeros((len(wanted), 1 + factors), np.float32), np.zeros(len(wanted), np.float32)
+        full = np.diff(np.append(starts, len(at))) > 0
+        if full.any():
+            sums[full] = np.add.reduceat(p[at], starts[full])
+            squares[full] = np.add.reduceat((p[:, 1:] ** 2).sum(axis=1)[at], starts[full])
+        z = bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares)
+        error = (_sigmoid(z) - wanted) / len(wanted)
+        pull = np.bincount(at, error[row], len(words))
+        grads = np.stack([pull, *[np.bincount(at, (error * sums[:, f])[row], len(words)) - pull * p[:, f]
+                                  for f in range(1, 1 + factors)]], axis=1)
+        first[words] = mean = 0.9 * first[words] + 0.1 * grads
+        second[words] = square = 0.99 * second[words] + 0.01 * grads ** 2
+        pace = rate / (np.sqrt(square) + 1e-4)
+        p = p - pace * mean
+        proof = np.stack([np.abs(p[:, 0]), np.sqrt(p[:, 0] ** 2 + 0.1 * (p[:, 1:] ** 2).sum(axis=1))])
+        alone, paired = penalty[:, words] * 0.2 / (0.2 + proof)
+        p[:, 0] = np.sign(p[:, 0]) * np.maximum(np.abs(p[:, 0]) - pace[:, 0] * alone, 0)
+        p[:, 1:] /= 1 + pace[:, 1:] * paired[:, None]
+        params[words] = p
+        bias -= 5 * rate * float(error.sum())
+    return FactorizationMachine(slots, bias, params[:, 0], params[:, 1:])
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -18,7 +18,7 @@ from giftledger.llm.lines import drop_repeated_lines, line_key
 from giftledger.llm.personal import find_personal_data, rule_spans
 from giftledger.llm.repeats import remove_repeats
 from giftledger.llm.simhash import keep_one_per_group, near_duplicates, trie_links
-from giftledger.llm.toxicity import score_texts, train
+from giftledger.llm.toxicity import fit, score_texts, train
 
 SCHEMA = "doc_id long, text string, score double, line string, kept int, marks int"
 
@@ -199,6 +199,21 @@ def test_toxicity_is_learned_for_pairs_too(spark):
     assert score_texts(odd, train(odd, table.limit(0))).count() == 2
 
 
+def test_pairs_count_among_tens_of_thousands_of_words():
+    rng = np.random.default_rng(4)
+    either = rng.random((2500, 2)) < 0.5  # made-up rule: two words tell nothing alone, only whether both or none stand there
+    texts = [np.append(rng.integers(2, 60_000, 60), np.flatnonzero(e)).astype(np.uint32) for e in either]
+    labels = (either[:, 0] == either[:, 1]).astype(float)
+    model = fit(texts[:2000], labels[:2000])
+    assert np.mean([(model.score(t) >= 0.5) == y for t, y in zip(texts[2000:], labels[2000:], strict=True)]) > 0.95
+    rare = (rng.random((4000, 2)) < [0.05, 0.1])  # made-up rule: toxic only where both rare words meet
+    texts = [np.append(2 + (60_000 * rng.random(250) ** 3).astype(int), np.flatnonzero(e)).astype(np.uint32) for e in rare]
+    model = fit(texts, rare.all(axis=1).astype(float))
+    plain = [t[t > 1] for t in texts[:200]]
+    one = max(model.score(np.append(t, w).astype(np.uint32)) for t in plain for w in (0, 1))
+    assert np.mean([model.score(np.append(t, [0, 1]).astype(np.uint32)) > one for t in plain]) > 0.95
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for found in (drop_repeated_lines(none), near_duplicates(none), keep_one_per_group(none), remove_repeats(none),
