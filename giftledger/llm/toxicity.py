@@ -123,14 +123,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     Labels must be 0 or 1; rows with another or no label are left out, and so
     are labels whose document is missing.  A document with several labels
-    counts once for each.
+    counts once for each; of several documents with one id, one is taken.
     """
     chosen = (labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_rows))
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
-    found = map_texts(rows, "_text", lambda texts: [(hashed_words(t).tobytes(),) for t in texts],
-                      "terms binary", ["_id", "_label"]).toPandas().sort_values(["_id", "_label"], kind="stable")
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
+        F.broadcast(chosen.select("_id").distinct()), "_id")
+    words = map_texts(rows, "_text", lambda texts: [(np.sort(hashed_words(t)).tobytes(),) for t in texts], "terms binary", ["_id"])
+    found = (words.groupBy("_id").agg(F.min("terms").alias("terms")).join(F.broadcast(chosen), "_id")
+             .toPandas().sort_values(["_id", "_label"], kind="stable"))
     return fit([np.frombuffer(t, np.uint32) for t in found["terms"]], found["_label"].to_numpy(float))
 
 

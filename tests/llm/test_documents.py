@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from giftledger.llm import toxicity
 from giftledger.llm.encoding import compiled, encode_texts, encoding_digests, read_definition
 from giftledger.llm.leaks import align, find_leaks
 from giftledger.llm.licenses import find_licenses
@@ -214,6 +215,13 @@ def test_pairs_count_among_tens_of_thousands_of_words():
     assert np.mean([model.score(np.append(t, [0, 1]).astype(np.uint32)) > one for t in plain]) > 0.95
 
 
+def test_repeated_documents_train_once_per_label(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b")] * 50 + [(1, "c"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "fit", lambda terms, labels: labels.tolist())
+    assert train(docs, labels) == [1, 1, 0]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for found in (drop_repeated_lines(none), near_duplicates(none), keep_one_per_group(none), remove_repeats(none),
