@@ -58,12 +58,13 @@ class SegmentTables:
         sizes = np.minimum(np.diff(np.append(starts, len(ids))), keep)
         self.ids = [ids[a:a + n] for a, n in zip(starts, sizes, strict=True)]
         self.sizes = sizes
+        self.many_codes = len(np.unique(ids)) < len(ids)
         parts = self.codes.view(np.uint16)
         self.order = [np.argsort(p, kind="stable") for p in parts.T]
         self.starts = [np.searchsorted(p[o], np.arange((1 << SEGMENT) + 1)) for p, o in zip(parts.T, self.order, strict=True)]
 
     def search(self, code: np.ndarray, k: int, masks: list[np.ndarray]) -> list[tuple[int, int]]:
-        """The k smallest (distance, id) of the shard."""
+        """The shard's k nearest ids as (distance, id), each once, at its smallest distance."""
         parts, seen = code.view(np.uint16), np.zeros(0, np.int64)
         distance = np.zeros(0, np.int64)
         for radius, mask in enumerate(masks):
@@ -76,14 +77,25 @@ class SegmentTables:
             seen = np.unique(np.concatenate([seen, *new]))
             distance = np.bitwise_count(self.codes[seen] ^ code).sum(axis=1, dtype=np.int64)
             sure = distance < len(parts) * (radius + 1)
-            if self.sizes[seen[sure]].sum() >= k:
+            if self.sizes[seen[sure]].sum() >= k and (not self.many_codes or len(self.closest(seen[sure], distance[sure], k)) == k):
                 seen, distance = seen[sure], distance[sure]
                 break
+        if self.many_codes:
+            return self.closest(seen, distance, k)
         nearest = np.argsort(distance, kind="stable")
         reach = np.searchsorted(np.cumsum(self.sizes[seen[nearest]]), k)
         limit = distance[nearest[min(reach, len(nearest) - 1)]] if len(nearest) else 0
         return sorted((int(d), int(i)) for s, d in zip(seen, distance, strict=True) if d <= limit for i in self.ids[s])[:k]
 
+    def closest(self, found: np.ndarray, distance: np.ndarray, k: int) -> list[tuple[int, int]]:
+        """The k nearest ids of the codes found, where an id can have several codes."""
+        if not len(found):
+            return []
+        ids, far = np.concatenate([self.ids[s] for s in found]), np.repeat(distance, self.sizes[found])
+        order = np.lexsort((ids, far))
+        first = np.sort(np.unique(ids[order], return_index=True)[1])[:k]
+        return list(zip(far[order][first].tolist(), ids[order][first].tolist(), strict=True))
+
 
 def segment_masks() -> list[np.ndarray]:
     """For each radius, all ways to flip that many bits of a segment."""
@@ -97,11 +109,11 @@ def nearest_codes(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
 
     Returns ``query_id``, ``rank`` (from 1), ``id_col`` and ``distance``; ties
     go to the smaller id.  Rows with the query's own id are no neighbours of
-    it, rows without an id take no part, and repeated ids count once per
-    distance.  Fewer than k other rows give fewer ranks.  Blocks of queries
+    it, rows without an id take no part, and a repeated id counts once, at its
+    smallest distance.  Fewer than k other ids give fewer ranks.  Blocks of queries
     meet shards of codes, so no task holds more than a bounded number of either.
     """
-    rows = binary_codes(vectors.filter(F.col(id_col).isNotNull()), id_col, vector_col, bits)
+    rows = binary_codes(vectors.filter(F.col(id_col).isNotNull()), id_col, vector_col, bits).distinct()
     queries = binary_codes(vectors.filter(F.col(id_col).isNotNull() & is_query), id_col, vector_col, bits).distinct()
     total, asked = vectors.count(), vectors.filter(is_query).count()
     shards = max(1, math.ceil(total / SHARD_ROWS))
@@ -131,5 +143,5 @@ def nearest_codes(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
              .cogroup(dealt(rows, "shard", shards, "block", blocks).groupBy(*keys))
              .applyInArrow(search, "query_id long, id long, distance int"))
     order = Window.partitionBy("query_id").orderBy("distance", "id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return (found.groupBy("query_id", "id").agg(F.min("distance").alias("distance")).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "distance"))

@@ -49,3 +49,24 @@ def test_nearest_codes_equal_a_full_scan(spark):
     assert {tuple(r) for r in got.collect()} == expected
     assert nearest_codes(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
     assert nearest_codes(table.limit(1), F.lit(True)).count() == 0
+
+
+def test_repeated_rows_take_no_places(spark):
+    rng = random.Random(6)
+    vectors = [(i, [rng.choice([-1.0, 1.0]) for _ in range(64)]) for i in range(60)]
+    near = [(i, [-x if n < i - 60 else x for n, x in enumerate(vectors[0][1])]) for i in range(61, 70)]
+    moved = [(i, [-x if n == j else x for n, x in enumerate(vectors[0][1])]) for i in (0, 61) for j in range(12)]
+    rows = [*vectors * 2, *near * 11, *moved]
+    bits = [(i, np.array(v) > 0) for i, v in rows]
+    expected = set()
+    for q in (0, 20, 40, 61):
+        least = {}
+        for _, code in (b for b in bits if b[0] == q):
+            for i, other in bits:
+                if i != q:
+                    least[i] = min(least.get(i, 64), int((code != other).sum()))
+        expected |= {(q, n, i, d) for n, (d, i) in enumerate(sorted((d, i) for i, d in least.items())[:10], 1)}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_codes(table, F.col("vec_id").isin(0, 20, 40, 61)).collect()
+    assert len(got) == 40
+    assert {tuple(r) for r in got} == expected
