@@ -104,18 +104,19 @@ def segment_masks() -> list[np.ndarray]:
 
 
 def nearest_codes(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id",
-                  vector_col: str = "embedding", bits: int = 64) -> DataFrame:
+                  vector_col: str = "embedding") -> DataFrame:
     """The exact ``k`` nearest neighbours of every query row among all rows, by Hamming distance.
 
     Returns ``query_id``, ``rank`` (from 1), ``id_col`` and ``distance``; ties
     go to the smaller id.  Rows with the query's own id are no neighbours of
     it, rows without an id take no part, and a repeated id counts once, at its
-    smallest distance.  Fewer than k other ids give fewer ranks.  Blocks of queries
+    smallest distance.  Codes are as long as the longest vector.  Fewer than k other ids give fewer ranks.  Blocks of queries
     meet shards of codes, so no task holds more than a bounded number of either.
     """
+    total, asked, longest = vectors.agg(F.count("*"), F.count_if(is_query), F.max(F.size(vector_col))).first()
+    bits = max(longest or 0, 1)
     rows = binary_codes(vectors.filter(F.col(id_col).isNotNull()), id_col, vector_col, bits).distinct()
     queries = binary_codes(vectors.filter(F.col(id_col).isNotNull() & is_query), id_col, vector_col, bits).distinct()
-    total, asked = vectors.count(), vectors.filter(is_query).count()
     shards = max(1, math.ceil(total / SHARD_ROWS))
     blocks = max(1, math.ceil(asked / BLOCK_ROWS), math.ceil(TASKS / shards))
 

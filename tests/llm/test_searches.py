@@ -70,3 +70,9 @@ def test_repeated_rows_take_no_places(spark):
     got = nearest_codes(table, F.col("vec_id").isin(0, 20, 40, 61)).collect()
     assert len(got) == 40
     assert {tuple(r) for r in got} == expected
+
+
+def test_all_dimensions_count(spark):
+    rows = [(i, [1.0] * (150 - i) + [-1.0] * i) for i in range(5)]
+    got = nearest_codes(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 4, k=3)
+    assert sorted(tuple(r) for r in got.collect()) == [(4, 1, 3, 1), (4, 2, 2, 2), (4, 3, 1, 3)]
