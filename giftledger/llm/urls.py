@@ -20,6 +20,7 @@ from giftledger.llm.texts import stored
 WORD = 32
 #: Largest filter that is sent along with a plan, about 8 MB.
 MAX_BITS = 1 << 26
+KEYS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,12 @@ class Level:
         return test
 
 
+def _packed(keys: DataFrame) -> DataFrame:
+    """The keys as a stored table with as many partitions as their number needs; a short list takes one, and no shuffle."""
+    table = stored(keys, "url-filter-keys")
+    return table.coalesce(1 + table.count() // KEYS_PER_TASK)
+
+
 def _level(keys: DataFrame, rate: float, seed: int) -> Level | None:
     """A filter of the ``key`` column with about the given false-positive rate; none without keys."""
     n = keys.count()
@@ -56,7 +63,7 @@ def _level(keys: DataFrame, rate: float, seed: int) -> Level | None:
     words = (places.groupBy(F.floor(F.col("at") / WORD).alias("word"))
              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("at") % WORD).cast("int"))).alias("bits")))
     text = ["0"] * (bits // WORD)
-    for row in words.toLocalIterator():
+    for row in words.collect():
         text[row["word"]] = str(row["bits"])
     return Level(F.split(F.lit(",".join(text)), ",").cast("array<bigint>"), bits, hashes, seed)
 
@@ -69,7 +76,7 @@ def cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
     the later ones halve what passes.  All together take about
     1.5 log2(universe / listed) + 5 bits per listed key.
     """
-    inside = listed.select("key").filter("key is not null").distinct()
+    inside = _packed(listed.select("key").filter("key is not null").distinct())
     n = max(1, inside.count())
     everything = universe.select("key").filter("key is not null")
     total = everything.agg(F.approx_count_distinct("key")).first()[0]
@@ -80,7 +87,7 @@ def cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
         levels.append(level)
         passed = others.filter(level.passes(F.col("key")))
         if len(levels) == 1:
-            passed = stored(passed.subtract(inside), "url-filter-passed")
+            passed = _packed(passed.subtract(inside))
         encoded, others, rate = passed, encoded, 0.5
     return levels
 
