@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftledger.llm.audit import audit_filters, failing_ids
+from giftledger.llm.copies import find_copies
 from giftledger.llm.encoding import encoding_digests, read_definition
 from giftledger.llm.leaks import find_leaks
 from giftledger.llm.licenses import find_licenses
@@ -17,6 +19,7 @@ from giftledger.llm.lines import drop_repeated_lines
 from giftledger.llm.nearest import nearest_codes
 from giftledger.llm.personal import KINDS, find_personal_data
 from giftledger.llm.repeats import remove_repeats
+from giftledger.llm.search import rank_documents
 from giftledger.llm.simhash import near_duplicates
 from giftledger.llm.texts import read_table
 from giftledger.llm.toxicity import score_texts, train
@@ -117,3 +120,25 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return done.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, at every place of every order they can be applied in."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    labelled = {"good": labels.filter("quality = 1"), "toxic": labels.filter("toxic = 1")}
+    return audit_filters(docs, failing_ids(docs), {name: t.select(F.col("doc_id").alias("id")) for name, t in labelled.items()},
+                         F.coalesce("source", F.lit("")))
+
+
+def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one that stays for its text, white space aside, with a digest of the text."""
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    docs = read_table(spark, folder, "documents").withColumn("text_sha256", F.sha2(text, 256))
+    return find_copies(docs, keep=["doc_id", "text_sha256"]).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item by the words they share."""
+    items = read_table(spark, folder, "benchmark")
+    found = rank_documents(read_table(spark, folder, "documents"), items, best=20)
+    return found.select("item_id", "rank", "doc_id", "score")

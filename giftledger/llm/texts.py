@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_blocks(df: DataFrame, text_col: str, size: int) -> Iterator[list[Row]]:
+    """All rows, in blocks of about ``size`` characters of text that the driver and every task can hold.
+
+    A table that fits into one block is read at once, else the rows are dealt
+    to blocks by hash.  An empty table gives one empty block.
+    """
+    characters = F.length(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).cast("long")
+    blocks = 1 + (df.agg(F.sum(characters)).first()[0] or 0) // size
+    for n in range(blocks):
+        yield (df.filter(F.pmod(F.xxhash64(*df.columns), F.lit(blocks)) == n) if blocks > 1 else df).collect()
+
+
 def text_hash(text_col: str) -> Column:
     """A 64-bit hash of the text; with the id it tells rows with a repeated id apart."""
     return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
