@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from giftledger import AS_OF
 from giftledger.operators import lookups, posting, references
-from giftledger.plans.reports import _t
+from giftledger.plans.tables import _t
 from giftledger.session import run_folder
 from giftledger.sources.ledger import LEDGER_COLUMNS, load_ledger, read_table
 from giftledger.sources.schemas import LEDGER_TABLES

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from giftledger.operators import profiles as P
-from giftledger.plans.reports import _t
+from giftledger.plans.tables import _t
 from giftledger.session import run_folder
 from giftledger.sources.snapshots import write_snapshot
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftledger.operators import validate
-from giftledger.plans.reports import _t
+from giftledger.plans.tables import _t
 from giftledger.session import run_folder
 from giftledger.sources.ledger import load_ledger
 from giftledger.sources.snapshots import append_log
@@ -166,13 +166,10 @@ s AS (SELECT *, CASE
              OR (tpm IS NOT NULL AND tpm <> 'OBJECT') OR (te IS NOT NULL AND te <> 'OBJECT') THEN 'error'
         WHEN tor IS NULL OR tor = 'NULL' OR (tor = 'BOOLEAN' AND NOT CAST(o AS BOOLEAN))
              OR (tor IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') AND CAST(o AS DOUBLE) = 0)
-             OR (tor = 'VARCHAR' AND json_extract_string(v, '$.payload.payment.entity.order_id') = '')
-             THEN 'invalid_payload'
-        ELSE 'ok' END AS parse_status FROM k)
+             OR CAST(o AS VARCHAR) IN ('""', '[]', '{}') THEN 'invalid_payload'
+        WHEN tor = 'VARCHAR' THEN 'ok' ELSE 'error' END AS parse_status FROM k)
 SELECT seq, CASE WHEN tev = 'VARCHAR' THEN json_extract_string(v, '$.event') END AS event,
-       CASE WHEN parse_status = 'ok' THEN
-         CASE WHEN tor = 'VARCHAR' THEN json_extract_string(v, '$.payload.payment.entity.order_id')
-              ELSE CAST(o AS VARCHAR) END END AS order_id,
+       CASE WHEN parse_status = 'ok' THEN json_extract_string(v, '$.payload.payment.entity.order_id') END AS order_id,
        parse_status
 FROM s
 """

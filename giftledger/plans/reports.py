@@ -12,17 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from giftledger import AS_OF
 from giftledger.operators import lookups, reports
-from giftledger.sources.ledger import read_table
-from giftledger.session import prepare
+from giftledger.plans.tables import _t
 
 SEARCH_TEXT = "sha"
 
 
-def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    prepare(spark)
-    return read_table(spark, root, name)
-
-
 def occasion_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per occasion, completed-gift sums and counts overall, online and cash."""
     return reports.occasion_summary(_t(spark, root, "occasions"), _t(spark, root, "gifts"))

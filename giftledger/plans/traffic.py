@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from giftledger import AS_OF
 from giftledger.operators import traffic
-from giftledger.plans.reports import _t
+from giftledger.plans.tables import _t
 
 
 def rate_limit_decisions(spark: SparkSession, root: str) -> DataFrame:

@@ -30,9 +30,11 @@ def build_session(master: str = "local[*]", app: str = "giftledger",
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session settings that change results.
 
-    All ledger times are UTC; labels and day buckets are computed in UTC.
+    All ledger times are UTC; labels and day buckets are computed in UTC.  Of
+    a key that a JSON object repeats, the last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from giftledger.session import prepare
+
 WEBHOOK_PATH = "/api/v1/webhooks/razorpay"
 WEBHOOK_TEST_PATH = "/api/v1/webhooks/razorpay/test"
 
@@ -39,48 +41,53 @@ def _not_object(v: Column) -> Column:
     return v.isNotNull() & F.try_variant_get(v, "$", "struct<>").isNull()
 
 
-def _classify(body: Column, x: Column) -> Column:
+def _classify(x: Column) -> Column:
     """Struct(event, order_id, parse_status) from the pieces of one parsed body."""
-    v, payload, payment, entity, order, event = (x[k] for k in ("v", "p", "pm", "e", "o", "ev"))
-    is_error = (v.isNull() | ~body.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
-                | _not_object(payload) | _not_object(payment) | _not_object(entity))
-    order_kind = _kind(order)
-    order_text = F.when(order_kind == "STRING", F.try_variant_get(order, "$", "string")).otherwise(
-        F.to_json(order))
-    falsy = (order.isNull() | (order_kind == "VOID")
-             | ((order_kind == "BOOLEAN") & ~F.coalesce(F.try_variant_get(order, "$", "boolean"), F.lit(False)))
-             | ((order_kind != "STRING") & (order_kind != "BOOLEAN")
-                & (F.try_variant_get(order, "$", "double") == 0))
-             | ((order_kind == "STRING") & (order_text == "")))
-    status = (F.when(is_error, F.lit("error"))
-              .when(falsy, F.lit("invalid_payload"))
-              .otherwise(F.lit("ok")))
-    event_text = F.when(_kind(event) == "STRING", F.try_variant_get(event, "$", "string"))
+    order, event = x["order"], x["event"]
+    order_text = F.when(_kind(order) == "STRING", F.try_variant_get(order, "$", "string"))
+    empty = (order.isNull() | F.to_json(order).isin("null", "false", '""', "[]", "{}")
+             | (~_kind(order).isin("STRING", "BOOLEAN") & (F.try_variant_get(order, "$", "double") == 0)))
+    status = (F.when(F.try_variant_get(x["body"], "$", "struct<>").isNull(), "error")
+              .when(_not_object(x["payload"]) | _not_object(x["payment"]) | _not_object(x["entity"]), "error")
+              .when(F.coalesce(empty, F.lit(False)), "invalid_payload")
+              .when(order_text.isNotNull(), "ok").otherwise("error"))
     return F.struct(
-        event_text.alias("event"),
-        F.when(status == "ok", order_text).alias("order_id"),
-        status.alias("parse_status"),
-    )
+        F.when(_kind(event) == "STRING", F.try_variant_get(event, "$", "string")).alias("event"),
+        F.when(status == "ok", order_text).alias("order_id"), status.alias("parse_status"))
+
+
+def _parse_alone(body: Column) -> Column:
+    """An array whose only element is the body; NULL for anything but one valid JSON value.
+
+    The parser ignores text after the first value.  Within brackets such text
+    either breaks the syntax, adds an element, or begins with a bracket of its
+    own; only the last needs a second look, within braces.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    closes_early = body.rlike(r"\}\s*\]") & F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNull()
+    return F.when(~closes_early, listed)
 
 
 def parse_webhook_body(body: Column) -> Column:
     """Struct(event, order_id, parse_status) for one raw body.
 
-    parse_status: 'error' for text that is not a JSON object, or whose
+    parse_status: 'error' for text that is not one JSON object, or whose
     payload / payment / entity is present but not an object; 'invalid_payload'
-    when order_id is missing, null, false, zero or empty; else 'ok'.
+    when order_id is missing, null, false, zero or empty; 'ok' when it is any
+    other string; else 'error', as no payment has such an id.  Of a repeated
+    key the last value counts (see ``session.prepare``).
 
     The body is parsed once and its pieces are bound as lambda variables, so
     the optimizer cannot copy the parse into every place that reads a piece.
     """
     def pieces(v: Column) -> Column:
         return F.struct(
-            v.alias("v"), _get(v, "$.payload").alias("p"), _get(v, "$.payload.payment").alias("pm"),
-            _get(v, "$.payload.payment.entity").alias("e"),
-            _get(v, "$.payload.payment.entity.order_id").alias("o"), _get(v, "$.event").alias("ev"))
+            F.when(_get(v, "$[1]").isNull(), _get(v, "$[0]")).alias("body"),
+            *[_get(v, f"$[0].{path}").alias(name) for name, path in [
+                ("payload", "payload"), ("payment", "payload.payment"), ("entity", "payload.payment.entity"),
+                ("order", "payload.payment.entity.order_id"), ("event", "event")]])
 
-    parsed = F.transform(F.array(F.try_parse_json(body)),
-                         lambda v: F.transform(F.array(pieces(v)), lambda x: _classify(body, x))[0])
+    parsed = F.transform(F.array(_parse_alone(body)), lambda v: F.transform(F.array(pieces(v)), _classify)[0])
     return parsed[0]
 
 
@@ -89,6 +96,7 @@ def parse_webhooks(deliveries: DataFrame, path: str = WEBHOOK_PATH) -> DataFrame
 
     Other columns of ``deliveries`` (body, signature) are carried along.
     """
+    prepare(deliveries.sparkSession)
     d = deliveries.filter(F.col("path") == path)
     return d.withColumn("_p", parse_webhook_body(F.col("body"))).select(
         *[c for c in deliveries.columns], "_p.event", "_p.order_id", "_p.parse_status")

@@ -173,11 +173,24 @@ def test_amounts_are_rounded_once(spark):
     assert got == ["0.00", "0.01", "-1.01", "1000.00", None, None]
 
 
-def test_webhook_bodies_with_text_around_the_object(spark):
-    body = '{"event": "payment.captured", "payload": {"payment": {"entity": {"order_id": "order_1"}}}}'
-    rows = spark.createDataFrame([(1, body), (2, "\n\t" + body + "\n"), (3, body + " tail")], "n int, body string")
-    got = {r.n: r.s for r in rows.select("n", parse_webhook_body(F.col("body"))["parse_status"].alias("s")).collect()}
-    assert got == {1: "ok", 2: "ok", 3: "error"}
+def test_webhook_bodies_with_odd_syntax_and_order_ids(spark):
+    """Made-up bodies: text around the object, repeated keys, and order ids that aren't strings."""
+    def body(order: str) -> str:
+        return '{"payload": {"payment": {"entity": {"order_id": ' + order + "}}}}"
+
+    good = body('"order_1"')
+    want = {
+        good: "ok", "\n\t" + good + "\n": "ok", good[:-1] + ', "items": [{"a": {}} ]}': "ok",
+        good[:-1] + ', "payload": {"payment": {"entity": {"order_id": "order_2"}}}}': "ok",
+        good + " tail": "error", good + good: "error", good + "," + good: "error", good + "] [" + good: "error",
+        good + "}": "error", good + ', "body": ' + good: "error",
+        **dict.fromkeys(map(body, ["0", "-0.0", "null", "false", '""', "[]", "{ }"]), "invalid_payload"),
+        **dict.fromkeys(map(body, ["5", "1e3", "true", '["a"]', "[null]", '{"a": 1}', "NaN", "01"]), "error"),
+    }
+    rows = spark.createDataFrame([(b,) for b in want], "body string")
+    got = {r.body: r.p for r in rows.select("body", parse_webhook_body(F.col("body")).alias("p")).collect()}
+    assert {b: p.parse_status for b, p in got.items()} == want
+    assert {p.order_id for p in got.values()} == {"order_1", "order_2", None}
 
 
 def test_received_history_lists_gifts_to_oneself_as_sent(spark):
