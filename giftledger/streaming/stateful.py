@@ -5,10 +5,12 @@ Rows reach a stream unsorted and possibly late, and none may be lost:
 * settlement keeps, per payment, the highest-seq success seen so far (a
   built-in streaming aggregate), so a lower seq arriving later can add a
   credit but never overwrite a newer status.
-* deduplication, rate limits, IP bans and delivery counts keep a small state per
-  key with ``applyInPandasWithState``, hashed into buckets.  All but rate limits
-  follow event time: a late row can change earlier results, so they emit upserts.  Rate limits are
-  decided in arrival order and are final.
+* deduplication, rate limits, IP bans, delivery counts and login codes keep a
+  small state per key with ``applyInPandasWithState``, hashed into buckets.
+  Rate limits and login codes are decided as rows arrive and are final.  The
+  others follow event time: a late row can change earlier results, so they emit
+  upserts.  Sessions that have left the state stay in the stored table, where
+  rows of any age still join them.
 
 Spark drops rows behind the watermark before an operator with an event-time
 timeout sees them.  The state here therefore wakes by the clock and only then
@@ -22,7 +24,7 @@ import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -32,8 +34,10 @@ from giftledger.session import run_folder
 from giftledger.sources.webhooks import EVENT_STATUSES, parse_webhooks
 
 US = 1_000_000
-#: How far event time moves on before a key's finished windows leave the state.  Rows later than this open a window of their own.
+#: How far event time moves on before a key's finished windows leave the state.
 STATE_KEPT_FOR = "2 days"
+#: How long a login code can be used.
+CODE_TTL_S = 5 * 60
 #: How often a silent bucket checks, by the clock, whether its state is still needed.
 WAKE_MS = 3_600_000
 #: Hash buckets of keys; keep it above the number of shuffle partitions, and unchanged while a checkpoint is in use.
@@ -79,7 +83,7 @@ def settle_webhook_stream(delivery_stream: DataFrame, payments: DataFrame, gifts
 # --- state per key ------------------------------------------------------------
 
 
-def _per_key(rows: DataFrame, step: Callable, output: str, buckets: int) -> DataFrame:
+def _per_key(rows: DataFrame, step: Callable, output: str, buckets: int, kept_for: str = STATE_KEPT_FOR) -> DataFrame:
     """Run ``step(key, state, new_rows, watermark)`` for every ``key``; returns its output rows.
 
     ``rows`` has ``key``, ``ts``, ``us`` (event time in microseconds), ``seq``
@@ -112,7 +116,7 @@ def _per_key(rows: DataFrame, step: Callable, output: str, buckets: int) -> Data
         if out:
             yield pd.DataFrame(out, columns=names)
 
-    dealt = rows.withWatermark("ts", STATE_KEPT_FOR).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+    dealt = rows.withWatermark("ts", kept_for).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
     return dealt.groupBy("bucket").applyInPandasWithState(
         run, output, "states string", "append", GroupStateTimeout.ProcessingTimeTimeout)
 
@@ -188,51 +192,115 @@ def rate_limit_stream(log_stream: DataFrame, buckets: int = STATE_BUCKETS) -> Da
 def _session_step(least: int, ttl_s: int) -> Callable:
     """A step that merges rows into a key's sessions, each renewed for ``ttl_s`` by every row.
 
-    Sessions of ``least`` rows or more are emitted when they change, with the
-    time of row number ``least``, and tombstones when they merge into others.  A
-    session is kept as its earliest rows up to that number, its last one and
-    their count, so it stays small however many rows it has.
+    A session is kept as its earliest ``least`` times, its last one, the count
+    of its rows, and the seq of one of them as its name.  So it stays small
+    however many rows it has.  It is emitted whenever it changes, from row number
+    ``least`` on, and with fewer rows once it may have a neighbour that has left
+    the state; :func:`merged_sessions` joins those.  A session that merges into
+    another one leaves a tombstone.
     """
     ttl = ttl_s * US
 
-    def shown(key, sessions) -> dict:
-        return {first[0]: (key, first[0], first[-1], last + ttl, count) for first, last, count in sessions if count >= least}
-
     def step(key, state, new, watermark):
-        sessions = state or []
-        before = shown(key, sessions)
-        merged: list[tuple] = []
-        for first, last, count in sorted([*sessions, *(([row[0]], row[0], 1) for row in new)], key=lambda s: s[0][0]):
-            if merged and first[0] - merged[-1][1] <= ttl:
-                first0, last0, count0 = merged.pop()
-                merged.append((sorted([*first0, *first])[:least], max(last0, last), count0 + count))
+        merged, out = [], []
+        for session in sorted([*((*s, False) for s in state or []), *(([us], us, 1, seq, False, True) for us, seq in new)],
+                              key=lambda s: s[0][0]):
+            times, last, count, name, shown, changed = session
+            if merged and times[0] - merged[-1][1] <= ttl:
+                times0, last0, count0, name0, shown0, _ = merged.pop()
+                if shown and shown0:
+                    out.append((key, name, [], None, None, True))
+                merged.append((sorted([*times0, *times])[:least], max(last0, last), count0 + count,
+                               name if shown and not shown0 else name0, shown or shown0, True))
             else:
-                merged.append((list(first), last, count))
-        after = shown(key, merged)
-        out = [(*session, False) for start, session in after.items() if before.get(start) != session]
-        out += [(*session, True) for start, session in before.items() if start not in after]
-        return [s for s in merged if s[1] + ttl >= watermark] or None, out
+                merged.append(session)
+        kept = []
+        for times, last, count, name, shown, changed in merged:
+            if (changed or not shown) and (count >= least or times[0] < watermark):
+                out.append((key, name, times, last, count, False))
+                shown = True
+            if last + ttl >= watermark:
+                kept.append((times, last, count, name, shown))
+        return kept or None, out
 
     return step
 
 
 def _sessions(rows: DataFrame, least: int, ttl_s: int, buckets: int) -> DataFrame:
-    found = _per_key(rows, _session_step(least, ttl_s), "key string, session_start long, reached long, session_end long, "
-                     "n long, deleted boolean", buckets)
-    return found.withColumns({c: F.timestamp_micros(c) for c in ("session_start", "reached", "session_end")})
+    return _per_key(rows, _session_step(least, ttl_s),
+                    "key string, name long, times array<long>, last long, n long, deleted boolean", buckets)
+
+
+def merged_sessions(stored: DataFrame, keys: list[str], least: int, ttl_s: int) -> DataFrame:
+    """The sessions of ``least`` rows or more, from the newest rows that the stream has emitted per key and ``name``.
+
+    A row that comes when its session has left the stream's state opens one
+    of its own.  Both are in the stored table, and count as one here if no
+    more than ``ttl_s`` lies between them.  Returns the keys, ``session_start``,
+    ``reached`` (time of row number ``least``), ``session_end`` and ``n``.
+    """
+    ttl, start = ttl_s * US, F.col("times")[0]
+    before = Window.partitionBy(*keys).orderBy(start, "name").rowsBetween(Window.unboundedPreceding, -1)
+    until = Window.partitionBy(*keys).orderBy(start, "name")
+    opens = F.coalesce(start - F.max("last").over(before) > ttl, F.lit(True))
+    found = (stored.withColumn("opens", F.when(opens, start)).withColumn("session", F.max("opens").over(until))
+             .groupBy(*keys, "session").agg(
+                 F.array_sort(F.flatten(F.collect_list("times"))).alias("times"), F.max("last").alias("last"), F.sum("n").alias("n")))
+    return found.filter(F.col("n") >= least).select(
+        *keys, F.timestamp_micros("session").alias("session_start"), F.timestamp_micros(F.col("times")[least - 1]).alias("reached"),
+        F.timestamp_micros(F.col("last") + ttl).alias("session_end"), "n")
 
 
 def ip_ban_stream(log_stream: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Upserts (and tombstones) of ban sessions per IP, emitted when the fifth failure arrives."""
+    """Upserts of failure sessions per ``ip`` and ``name``; :func:`current_bans` reads the bans off them."""
     failures = log_stream.filter("failed").select(F.col("ip").alias("key"), "ts", F.unix_micros("ts").alias("us"), "seq")
-    return _sessions(failures, BAN_THRESHOLD, BAN_TTL_S, buckets).withColumnsRenamed(
-        {"key": "ip", "reached": "ban_start", "session_end": "ban_end", "n": "failures"})
+    return _sessions(failures, BAN_THRESHOLD, BAN_TTL_S, buckets).withColumnRenamed("key", "ip")
+
+
+def current_bans(stored: DataFrame) -> DataFrame:
+    """Ban periods as of the last micro-batch, each from the fifth failure of its session on."""
+    return merged_sessions(stored, ["ip"], BAN_THRESHOLD, BAN_TTL_S).withColumnsRenamed(
+        {"reached": "ban_start", "session_end": "ban_end", "n": "failures"})
 
 
 def delivery_count_stream(delivery_stream: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Upserts (and tombstones) of delivery sessions per signature and path, from their first delivery on."""
+    """Upserts of delivery sessions per ``signature``, ``path`` and ``name``, from their first delivery on."""
     signed = delivery_stream.filter(F.col("signature") != "")
     names = "signature string, path string"
     rows = signed.select(F.to_json(F.struct("signature", "path")).alias("key"), "ts", F.unix_micros("ts").alias("us"), "seq")
-    return _sessions(rows, 1, DELIVERY_TTL_S, buckets).withColumn("key", F.from_json("key", names)).select(
-        "key.signature", "key.path", "session_start", "session_end", F.col("n").alias("deliveries"), "deleted")
+    found = _sessions(rows, 1, DELIVERY_TTL_S, buckets)
+    return found.withColumn("key", F.from_json("key", names)).select("key.*", *found.columns[1:])
+
+
+def current_delivery_counts(stored: DataFrame) -> DataFrame:
+    """Delivery sessions as of the last micro-batch, open ones included."""
+    return merged_sessions(stored, ["signature", "path"], 1, DELIVERY_TTL_S).drop("reached").withColumnRenamed("n", "deliveries")
+
+
+# --- login codes ------------------------------------------------------------------
+
+
+def _code_step(phone, codes, new, watermark):
+    """Decide a phone's attempts; ``codes`` are those issued and not yet used, as (time, code)."""
+    codes, out = codes or [], []
+    for us, seq, attempt, code in sorted(new, key=lambda r: (r[0], r[2], r[1])):
+        if not attempt:
+            codes.append((us, code))
+            continue
+        left = [c for c in codes if c[1] != code or not c[0] <= us < c[0] + CODE_TTL_S * US]
+        out.append((seq, phone, "success" if len(left) < len(codes) else "failure", len(codes) - len(left)))
+        codes = left
+    return [c for c in codes if c[0] + CODE_TTL_S * US > watermark] or None, out
+
+
+def otp_match_stream(log_stream: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """The final outcome of every login-code attempt, in the micro-batch that brings it.
+
+    An attempt uses up all open codes that equal it and were issued to its
+    phone less than five minutes before.  Codes leave the state once event time
+    is five minutes past their validity, so attempts may come that late.
+    """
+    coded = log_stream.filter("kind = 'verify' OR kind = 'send' AND otp IS NOT NULL")
+    rows = coded.select(F.col("phone").alias("key"), "ts", F.unix_micros("ts").alias("us"), F.col("id").alias("seq"),
+                        (F.col("kind") == "verify").alias("attempt"), F.coalesce("otp", F.lit("")).alias("code"))
+    return _per_key(rows, _code_step, "id long, phone string, outcome string, consumed long", buckets, f"{CODE_TTL_S} seconds")

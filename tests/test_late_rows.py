@@ -3,6 +3,7 @@
 import datetime as dt
 
 from giftledger.operators import traffic
+from giftledger.operators.posting import match_attempts
 from giftledger.sources.webhooks import WEBHOOK_PATH
 from giftledger.streaming import sinks, stateful
 
@@ -34,13 +35,14 @@ def test_late_requests_are_decided(spark, tmp_path):
 
 def test_late_failures_complete_and_merge_bans(spark, tmp_path):
     parts = [[_request(n, n / 10) for n in range(5)] + [_request(10 + n, 2 + n / 10) for n in range(5)],
-             [_request(20, 12)], [_request(21, 1.2)]]
+             [_request(20, 12), *[_request(30 + n, 20 + n / 10) for n in range(4)]], [_request(21, 1.2)], [_request(22, 300)],
+             [_request(23, 301)], [_request(24, 1.3), _request(25, 20.5), _request(26, -0.5)]]
     out = _run(spark, tmp_path, "request_log", parts, LOG, stateful.ip_ban_stream, sinks.upsert_batches,
                output_mode="append")
-    got = sinks.latest_rows(spark, out, ["ip", "session_start"], deleted="deleted")
+    got = stateful.current_bans(sinks.latest_rows(spark, out, ["ip", "name"], deleted="deleted"))
     want = traffic.ip_bans(spark.createDataFrame(sum(parts, []), LOG))
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
-    assert got.count() == 1
+    assert got.count() == 2
 
 
 def test_late_and_unsigned_deliveries_are_kept_as_in_one_batch(spark, tmp_path):
@@ -58,7 +60,7 @@ def test_late_and_unsigned_deliveries_are_kept_as_in_one_batch(spark, tmp_path):
 def test_a_busy_address_keeps_a_small_state():
     step, state = stateful._session_step(traffic.BAN_THRESHOLD, traffic.BAN_TTL_S), None
     for n in range(200):
-        state, _ = step("ip", state, [(n * 60_000_000 + i, i) for i in range(50)], 0)
+        state, _ = step("ip", state, [(n * 60_000_000 + i, 50 * n + i) for i in range(50)], 0)
     assert len(state) == 1 and len(state[0][0]) == traffic.BAN_THRESHOLD and state[0][2] == 10_000
 
 
@@ -68,8 +70,41 @@ def test_late_delivery_joins_two_sessions(spark, tmp_path):
              [(2, T0 + dt.timedelta(hours=20), WEBHOOK_PATH, "s", "{}"), (3, T0, None, "s", "{}")]]
     out = _run(spark, tmp_path, "webhook_deliveries", parts, "seq bigint, ts timestamp, path string, signature string, body string",
                stateful.delivery_count_stream, sinks.upsert_batches, output_mode="append")
-    first = spark.read.parquet(out).filter("_batch = 0 AND deliveries = 1")
+    first = spark.read.parquet(out).filter("_batch = 0 AND n = 1")
     assert first.count() == 2
-    got = sinks.latest_rows(spark, out, ["signature", "path", "session_start"], deleted="deleted")
-    assert {(r["path"], r["session_start"], r["session_end"], r["deliveries"]) for r in got.collect()} == {
+    assert _counts(spark, out) == {
         (WEBHOOK_PATH, T0, T0 + dt.timedelta(hours=64), 3), (None, T0, T0 + dt.timedelta(hours=24), 1)}
+
+
+def _counts(spark, out):
+    got = stateful.current_delivery_counts(sinks.latest_rows(spark, out, ["signature", "path", "name"], deleted="deleted"))
+    return {(r["path"], r["session_start"], r["session_end"], r["deliveries"]) for r in got.collect()}
+
+
+def test_delivery_ten_days_late_joins_its_session(spark, tmp_path):
+    """Made-up deliveries: three in a row, ten days of others, then one more at the time of the first."""
+    def delivery(seq, hours, signature="s"):
+        return seq, T0 + dt.timedelta(hours=hours), WEBHOOK_PATH, signature, "{}"
+
+    parts = [[delivery(0, 0), delivery(1, 1), delivery(2, 2)], *[[delivery(10 + n, 24 * n, "other")] for n in (5, 10, 11)],
+             [delivery(20, 0), delivery(21, 25)], [delivery(22, 48)]]
+    out = _run(spark, tmp_path, "webhook_deliveries", parts, "seq bigint, ts timestamp, path string, signature string, body string",
+               stateful.delivery_count_stream, sinks.upsert_batches, output_mode="append")
+    assert (WEBHOOK_PATH, T0, T0 + dt.timedelta(hours=72), 6) in _counts(spark, out)
+
+
+def test_attempts_are_decided_alike_whatever_the_batch_borders(spark, tmp_path):
+    """Made-up codes: used twice, tried just before and after five minutes, resent, of another phone, or missing."""
+    start = [("send", 0, "a", "1"), ("send", 0, "a", "1"), ("verify", 0, "a", "1"), ("verify", 10, "a", "1"), ("send", 20, "a", "2"),
+             ("send", 30, "b", "2"), ("verify", 40, "b", None), ("send", 50, "b", None), ("verify", 319, "a", "2"), ("verify", 330, "b", "2"),
+             ("send", 340, "c", "3"), ("verify", 639, "c", " 3"), ("verify", 639, "c", "3"), ("verify", 5000, "c", "3"), ("send", 5000, "c", "4"),
+             ("verify", 5000, "c", "4"), ("verify", 5001, "c", "4")]
+    rows = [(n, T0 + dt.timedelta(seconds=s), kind, phone, otp) for n, (kind, s, phone, otp) in enumerate(start)]
+    schema = "id bigint, ts timestamp, kind string, phone string, otp string"
+    want = sorted(match_attempts(spark.createDataFrame(rows, schema)).select("id", "phone", "outcome", "consumed").collect())
+    assert [r["consumed"] for r in want] == [2, 0, 0, 1, 0, 0, 1, 0, 1, 0]
+    for cuts in [(), (2, 4, 8), (5, 12, 13)]:
+        edges = [0, *cuts, len(rows)]
+        parts = [rows[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+        out = _run(spark, tmp_path / str(len(cuts) + sum(cuts)), "otp_log", parts, schema, stateful.otp_match_stream, sinks.append_files)
+        assert sorted(spark.read.parquet(out).collect()) == want
