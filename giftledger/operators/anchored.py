@@ -1,117 +1,132 @@
-"""Anchored windows for keys too large for one task.
-
-A key's windows are a chain: the first row anchors a window of one period,
-and the first row at or after its end anchors the next.  For a key with n
-rows (positions 1..n in ts, seq order) let ``next(i)`` be the first position
-at or after ``ts_i + period``.  The anchors are 1, next(1), next(next(1)), ...
-
-Here that chain is found without walking it: ``next`` comes from one
-skew-safe rank over rows and probe values; pointer doubling builds
-``next^(2^t)`` in log2(n) self-joins; expanding {1} through the levels from
-the largest down yields every anchor.  Each row then takes the last anchor at
-or before it, found block-wise like the session starts.  Every step is a
-shuffle over balanced keys (key, position), so a key holding a third of all
-rows is spread over all tasks.
+"""Anchored windows over keys of any size.
+
+A key's first row anchors a window of one period, and the first row at or
+after its end anchors the next one, so each window depends on the one before.
+Rows are range-partitioned by key and time: a key with a large share of all
+rows covers many blocks.  Which windows a block ends with depends only on when
+the window that it begins in ends.  Every block states this for all times
+that can occur, which are those of one period; a scan over these statements,
+one or two per block, tells each block what it begins with, and a last pass
+over the blocks places every row.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from giftledger.operators.ranking import ordered_rank
 from giftledger.session import scratch_root
 
-_CARRY_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("_k", T.StringType()), T.StructField("pos", T.LongType()),
-    T.StructField("_blk", T.IntegerType()), T.StructField("_a", T.LongType()), T.StructField("_at", T.LongType()),
-    T.StructField("_has", T.BooleanType()),
-])
 
+def _runs(pdf: pd.DataFrame) -> tuple[np.ndarray, list[int]]:
+    """The keys of sorted rows, and where runs of equal keys begin and end."""
+    keys = pdf["_k"].to_numpy(dtype=object)
+    return keys, [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
 
-def _carry_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within a block sorted by (key, pos): the last anchor (pos, ts) seen so far in the key's run."""
-    key, last_a, last_t = None, None, None
+
+def window_exits(times: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The last window of sorted rows, by the end of the window that they begin in.
+
+    The first entry of ``until`` that is no earlier than this end holds the
+    answer: the last window's ``start`` and the number of rows in it.
+    """
+    size = len(times)
+    following = np.searchsorted(times, times + period)
+    last = np.where(following < size, following, np.arange(size))
+    while (last[last] != last).any():
+        last = last[last]
+    possible = last[:following[0] + 1]
+    kept = np.flatnonzero(np.diff(possible, append=size))
+    return times[kept], times[possible[kept]], size - possible[kept]
+
+
+def _state_exits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The exits of a block's first and last key; all others lie within the block."""
+    held: list[pd.DataFrame] = []
+
+    def exits() -> pd.DataFrame:
+        times = np.concatenate([h["_ts"].to_numpy(np.int64) for h in held])
+        row = held[0].iloc[0]
+        until, start, count = window_exits(times, int(row["_p"]))
+        return pd.DataFrame({"_k": [row["_k"]], "_blk": [row["_blk"]], "_p": [row["_p"]], "size": [len(times)],
+                             "until": [until], "start": [start], "count": [count]})
+
+    first = True
     for pdf in batches:
-        n = len(pdf)
-        if n == 0:
+        if not len(pdf):
             continue
-        keys = pdf["_k"].to_numpy(dtype=object)
-        pos = pdf["pos"].to_numpy(dtype=np.int64)
-        ts = pdf["_ts"].to_numpy(dtype=np.int64)
-        mark = pdf["_anchor"].to_numpy(dtype=bool)
-        a = np.zeros(n, dtype=np.int64)
-        at = np.zeros(n, dtype=np.int64)
-        has = np.zeros(n, dtype=bool)
-        for i in range(n):
-            if keys[i] != key:
-                key, last_a, last_t = keys[i], None, None
-            if mark[i]:
-                last_a, last_t = pos[i], ts[i]
-            if last_a is not None:
-                a[i], at[i], has[i] = last_a, last_t, True
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(dtype=np.int64), "_k": keys, "pos": pos,
-                            "_blk": pdf["_blk"].to_numpy(), "_a": a, "_at": at, "_has": has})
-
-
-def split_anchored_windows(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Anchored windows of ``rows`` (seq, _k, _ts, _p in microseconds); returns seq, window_start_us, count.
-
-    ``_p`` must be constant within a key.
+        keys, edges = _runs(pdf)
+        if held and held[0]["_k"].iloc[0] != keys[0]:
+            if first:
+                yield exits()
+            held, first = [], False
+        held.append(pdf.iloc[:edges[1]])
+        if len(edges) > 2:
+            if first:
+                yield exits()
+            held, first = [pdf.iloc[edges[-2]:]], False
+    if held:
+        yield exits()
+
+
+def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The window that every block but a key's first one begins in, from exits sorted by key and block."""
+    key, window = None, None
+    for pdf in batches:
+        out = []
+        for k, block, period, size, until, start, count in pdf.itertuples(index=False):
+            if k != key:
+                key, window = k, None
+            else:
+                out.append((block, k, *window))
+            at = 0 if window is None else int(np.searchsorted(until, window[0] + period))
+            window = (int(start[at]), int(count[at])) if at < len(until) else (window[0], window[1] + size)
+        yield pd.DataFrame(out, columns=["_blk", "_k", "start", "count"])
+
+
+def _place(entries: dict[int, tuple[str, int, int]]):
+    """Window start and place in the window of every row of a sorted block."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, window = None, (0, 0)
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            if key is None:
+                key, *window = entries.get(int(pdf["_blk"].iloc[0]), (None, 0, 0))
+            keys, edges = _runs(pdf)
+            times, periods = pdf["_ts"].to_numpy(np.int64), pdf["_p"].to_numpy(np.int64)
+            starts, places = np.empty(len(pdf), np.int64), np.empty(len(pdf), np.int64)
+            for a, b in zip(edges, edges[1:], strict=False):
+                start, count = window if keys[a] == key else (int(times[a]), 0)
+                key = keys[a]
+                while a < b:
+                    end = a + int(np.searchsorted(times[a:b], start + periods[a]))
+                    starts[a:end], places[a:end] = start, np.arange(count + 1, count + 1 + end - a)
+                    count += end - a
+                    if end < b:
+                        start, count = int(times[end]), 0
+                    a = end
+                window = start, count
+            yield pd.DataFrame({"seq": pdf["seq"], "window_start_us": starts, "count_in_window": places})
+    return run
+
+
+def place_in_windows(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``seq``, ``window_start_us`` and ``count_in_window`` of every row.
+
+    ``rows`` has ``seq``, the key ``_k``, the time ``_ts`` and the period
+    ``_p`` (both in microseconds), which is the same for all rows of a key.
+    Rows of a key are taken by time, then by ``seq``.
     """
     spark = rows.sparkSession
     scratch_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    positioned = ordered_rank(rows, ["_k"], [F.col("_ts").asc(), F.col("seq").asc()], "pos", n_parts)
-    positioned = positioned.checkpoint(eager=True)
-    sizes = positioned.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    longest = sizes.agg(F.max("_n")).first()[0] or 0
-
-    # next(i): probes ts_i + period sort before rows of equal time; rows before probe i number u - i.
-    union = (positioned.select("_k", F.col("_ts").alias("_v"), F.lit(1).alias("_typ"), F.col("pos").alias("_i"))
-             .unionByName(positioned.select("_k", (F.col("_ts") + F.col("_p")).alias("_v"), F.lit(0).alias("_typ"),
-                                            F.col("pos").alias("_i"))))
-    ranked = ordered_rank(union, ["_k"], [F.col("_v").asc(), F.col("_typ").asc(), F.col("_i").asc()], "_u", n_parts)
-    level = (ranked.filter(F.col("_typ") == 0)
-             .select("_k", F.col("_i").alias("i"), (F.col("_u") - F.col("_i") + 1).alias("j"))
-             .checkpoint(eager=True))
-
-    levels = [level]
-    for _ in range(max(1, math.ceil(math.log2(longest + 1)))):
-        a, b = level.alias("a"), level.alias("b")
-        level = (a.join(b, (F.col("a._k") == F.col("b._k")) & (F.col("a.j") == F.col("b.i")), "left")
-                 .select(F.col("a._k").alias("_k"), F.col("a.i").alias("i"),
-                         F.coalesce(F.col("b.j"), F.col("a.j")).alias("j"))
-                 .checkpoint(eager=True))
-        levels.append(level)
-
-    anchors = positioned.filter(F.col("pos") == 1).select("_k", F.col("pos").alias("i"))
-    for lv in reversed(levels):
-        reached = anchors.join(lv, ["_k", "i"]).select("_k", F.col("j").alias("i"))
-        anchors = anchors.unionByName(reached).distinct().checkpoint(eager=True)
-    anchors = anchors.join(sizes, "_k").filter(F.col("i") <= F.col("_n")).select(
-        "_k", F.col("i").alias("pos"), F.lit(True).alias("_anchor"))
-
-    marked = positioned.join(anchors, ["_k", "pos"], "left").withColumn(
-        "_anchor", F.coalesce("_anchor", F.lit(False)))
-    spread = (marked.repartitionByRange(n_parts, "_k", "pos").sortWithinPartitions("_k", "pos")
-              .withColumn("_blk", F.spark_partition_id()))
-    carried = (spread.mapInPandas(_carry_pass, _CARRY_SCHEMA)
-               .withColumn("_a", F.when(F.col("_has"), F.col("_a")))
-               .withColumn("_at", F.when(F.col("_has"), F.col("_at"))).drop("_has")
-               .checkpoint(eager=True))
-    edges = carried.groupBy("_blk", "_k").agg(F.max_by(F.struct("_a", "_at"), "_a").alias("_last"))
-    before = Window.partitionBy("_k").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    edges = edges.withColumn("_carry", F.last("_last", ignorenulls=True).over(before))
-    out = carried.join(edges.select("_blk", "_k", "_carry"), ["_blk", "_k"])
-    anchor_pos = F.coalesce(F.col("_a"), F.col("_carry._a"))
-    anchor_ts = F.coalesce(F.col("_at"), F.col("_carry._at"))
-    return out.select("seq", anchor_ts.alias("window_start_us"),
-                      (F.col("pos") - anchor_pos + 1).alias("count_in_window"))
+    blocks = (rows.repartitionByRange(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), "_k", "_ts", "seq")
+              .sortWithinPartitions("_k", "_ts", "seq").withColumn("_blk", F.spark_partition_id()).checkpoint())
+    exits = blocks.mapInPandas(_state_exits, "_k string, _blk int, _p long, size long, until array<long>, start array<long>, count array<long>")
+    entries = exits.repartition("_k").sortWithinPartitions("_k", "_blk").mapInPandas(_chain, "_blk int, _k string, start long, count long")
+    begun = {r["_blk"]: (r["_k"], r["start"], r["count"]) for r in entries.collect()}
+    return blocks.mapInPandas(_place(begun), "seq long, window_start_us long, count_in_window long")

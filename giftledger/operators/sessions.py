@@ -30,25 +30,18 @@ _PASS_SCHEMA = T.StructType([
 def _local_pass(gap_us: int):
     """Within a sorted block: the session start of every row that the block itself decides."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev_key, prev_t, cur = None, None, None
+        key, time, start, decided = None, 0, 0, False
         for pdf in batches:
-            n = len(pdf)
-            if n == 0:
+            if not len(pdf):
                 continue
-            keys = pdf["_k"].to_numpy(dtype=object)
-            ts = pdf["_t"].to_numpy(dtype=np.int64)
-            local = np.full(n, -1, dtype=np.int64)
-            has = np.zeros(n, dtype=bool)
-            for i in range(n):
-                if keys[i] != prev_key:
-                    cur = None
-                elif ts[i] - prev_t > gap_us:
-                    cur = ts[i]
-                if cur is not None:
-                    local[i], has[i] = cur, True
-                prev_key, prev_t = keys[i], ts[i]
-            yield pd.DataFrame({"seq": pdf["seq"].to_numpy(dtype=np.int64), "_blk": pdf["_blk"].to_numpy(),
-                                "_k": keys, "_t": ts, "_local": np.where(has, local, 0), "_has": has})
+            keys, times = pdf["_k"].to_numpy(dtype=object), pdf["_t"].to_numpy(dtype=np.int64)
+            other_key = keys != np.concatenate([[key], keys[:-1]])
+            gap = ~other_key & (np.diff(times, prepend=time) > gap_us)
+            begun = np.maximum.accumulate(np.where(other_key | gap, np.arange(len(keys)), -1))
+            starts = np.where(begun >= 0, times[begun], start)
+            has = np.where(begun >= 0, gap[begun], decided)
+            yield pd.DataFrame({"seq": pdf["seq"], "_blk": pdf["_blk"], "_k": keys, "_t": times, "_local": starts, "_has": has})
+            key, time, start, decided = keys[-1], times[-1], starts[-1], has[-1]
     return run
 
 

@@ -6,24 +6,17 @@ The service kept these as expiring counters.  Over a log they become:
 * anchored windows -- a key's window opens at its first request and lasts
   one period; the first request at or after its end opens the next one.
   Each window depends on the one before it, so neither tumbling nor session
-  windows express it.  Rows are clustered by key and sorted by time, and a
-  vectorised fold walks each partition once, jumping window to window with
-  a binary search; memory stays bounded by one Arrow batch.  Keys above a
-  size threshold are instead split over all tasks by pointer doubling.
+  windows express it; ``anchored`` finds them in blocks of rows.
 * sessions -- each event renews a time-to-live, so a gap longer than it
   starts a new session.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from giftledger.operators.anchored import place_in_windows
 from giftledger.sources.webhooks import WEBHOOK_PATH, WEBHOOK_TEST_PATH
 
 SECOND_US = 1_000_000
@@ -43,81 +36,17 @@ DELIVERY_TTL_S = 24 * 3600
 BAN_THRESHOLD = 5
 BAN_TTL_S = 3600
 
-_FOLD_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("window_start_us", T.LongType()),
-    T.StructField("count_in_window", T.LongType()),
-])
-
-
-def _fold_anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Assign anchored windows to rows sorted by (_k, _ts, seq) within a partition."""
-    carry_key, carry_start, carry_end, carry_count = None, 0, 0, 0
-    for pdf in batches:
-        n = len(pdf)
-        if n == 0:
-            continue
-        keys = pdf["_k"].to_numpy(dtype=object)
-        ts = pdf["_ts"].to_numpy(dtype=np.int64)
-        period = pdf["_p"].to_numpy(dtype=np.int64)
-        start = np.empty(n, dtype=np.int64)
-        rank = np.empty(n, dtype=np.int64)
-        change = np.ones(n, dtype=bool)
-        change[1:] = keys[1:] != keys[:-1]
-        run_starts = np.flatnonzero(change)
-        run_ends = np.append(run_starts[1:], n)
-        for rs, re_ in zip(run_starts, run_ends):
-            run = ts[rs:re_]
-            i = 0
-            if keys[rs] == carry_key:
-                j = int(np.searchsorted(run, carry_end, side="left"))
-                start[rs:rs + j] = carry_start
-                rank[rs:rs + j] = carry_count + np.arange(1, j + 1)
-                carry_count += j
-                i = j
-            p = int(period[rs])
-            while i < len(run):
-                ws = int(run[i])
-                we = ws + p
-                j = int(np.searchsorted(run, we, side="left"))
-                start[rs + i:rs + j] = ws
-                rank[rs + i:rs + j] = np.arange(1, j - i + 1)
-                carry_start, carry_end, carry_count = ws, we, j - i
-                i = j
-            carry_key = keys[rs]
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(dtype=np.int64), "window_start_us": start,
-                            "count_in_window": rank})
-
-
-HOT_KEY_ROWS = 1_000_000
-
-
-def anchored_windows(df: DataFrame, key: Column, period_s: Column | int, partitions: int | None = None,
-                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def anchored_windows(df: DataFrame, key: Column, period_s: Column | int, partitions: int | None = None) -> DataFrame:
     """Per row: the start of its anchored window and its place in that window.
 
     ``df`` needs ``seq`` and ``ts``; rows are ordered by ts then seq within
-    a key, and the period must be constant within a key.  Keys with more than
-    ``hot_rows`` rows are split over many tasks by pointer doubling
-    (``operators.anchored``); the rest take the one-pass fold.  Returns seq,
+    a key, and the period must be constant within a key.  Returns seq,
     window_start (timestamp) and count_in_window.
     """
-    from giftledger.operators.anchored import split_anchored_windows
-
     period = period_s if isinstance(period_s, Column) else F.lit(period_s)
-    prepared = df.select("seq", key.cast("string").alias("_k"), F.unix_micros("ts").alias("_ts"),
-                         (period.cast("long") * SECOND_US).alias("_p"))
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = prepared.groupBy("_k").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select("_k")
-    if hot.take(1):
-        cold = prepared.join(hot, "_k", "left_anti")
-        split = split_anchored_windows(prepared.join(hot, "_k", "left_semi"), n)
-    else:
-        cold, split = prepared, None
-    clustered = cold.repartition(n, "_k").sortWithinPartitions("_k", "_ts", "seq")
-    folded = clustered.mapInPandas(_fold_anchored, _FOLD_SCHEMA)
-    if split is not None:
-        folded = folded.unionByName(split)
-    return folded.select("seq", F.timestamp_micros("window_start_us").alias("window_start"), "count_in_window")
+    placed = place_in_windows(df.select(
+        "seq", key.cast("string").alias("_k"), F.unix_micros("ts").alias("_ts"), (period.cast("long") * SECOND_US).alias("_p")), partitions)
+    return placed.select("seq", F.timestamp_micros("window_start_us").alias("window_start"), "count_in_window")
 
 
 def rule_table(spark) -> DataFrame:

@@ -1,5 +1,7 @@
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from giftledger.operators import traffic
@@ -99,8 +101,6 @@ def test_ban_from_fifth_failure(spark):
 
 
 def test_gap_sessions_split_a_hot_key_across_blocks(spark):
-    import random
-
     from giftledger.operators.sessions import gap_sessions
 
     rng = random.Random(5)
@@ -135,18 +135,16 @@ def test_ordered_rank_splits_a_hot_key_across_blocks(spark):
     assert got == want
 
 
-def test_split_path_equals_fold_for_every_key(spark, sf001):
-    log = traffic.with_rules(read_table(spark, sf001, "request_log")).filter(F.col("rule") != "exempt")
-    fold = traffic.anchored_windows(log, F.col("_key"), F.col("period"), hot_rows=10 ** 9)
-    split = traffic.anchored_windows(log, F.col("_key"), F.col("period"), hot_rows=0)
-    cols = ["seq", "window_start", "count_in_window"]
-    assert sorted(tuple(r) for r in fold.select(*cols).collect()) == sorted(tuple(r) for r in split.select(*cols).collect())
+@pytest.mark.parametrize("period", [1, 7, 60, 5000])
+def test_hot_keys_are_split_over_all_blocks(spark, period):
+    """Made-up requests of one busy and some quiet addresses, many at equal times, in more blocks than one."""
+    rng = random.Random(period)
+    rows = [(i, T0 + dt.timedelta(seconds=rng.randrange(900) // rng.choice([1, 30])), "hot" if i % 5 else f"ip{i % 3}") for i in range(600)]
+    df = spark.createDataFrame(rows, "seq bigint, ts timestamp, ip string")
+    got = traffic.anchored_windows(df, F.col("ip"), period, partitions=9).collect()
+    model = anchored_model(rows, 10 ** 9, period, count_rejected=True)
+    assert {r["seq"]: r["count_in_window"] for r in got} == {s: n for s, (_, n) in model.items()}
 
 
-def test_split_path_on_one_hot_key(spark):
-    rows = [(i, T0 + dt.timedelta(seconds=(i * 17) % 3600 + (i // 50) * 40), "/x", "1.1.1.1") for i in range(500)]
-    df = spark.createDataFrame(rows, "seq bigint, ts timestamp, path string, ip string")
-    got = {r["seq"]: r["count_in_window"]
-           for r in traffic.anchored_windows(df, F.col("ip"), 60, partitions=4, hot_rows=0).collect()}
-    model = anchored_model([(s, t, k) for s, t, _, k in rows], 10 ** 9, 60, count_rejected=True)
-    assert got == {s: n for s, (_, n) in model.items()}
+def test_no_requests_give_no_windows(spark):
+    assert traffic.anchored_windows(spark.createDataFrame([], "seq bigint, ts timestamp, ip string"), F.col("ip"), 60).count() == 0
