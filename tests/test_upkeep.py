@@ -49,6 +49,7 @@ def test_money_reported_twice_is_credited_once(spark):
 @pytest.mark.parametrize("start", ["users", "occasions", "gifts"])
 def test_deletion_breaks_no_reference(spark, sf001, start):
     tables = {name: read_table(spark, sf001, name) for name in OWNED_FIRST}
+    tables["gifts"] = tables["gifts"].filter("id % 40 = 0")  # few enough that some users have none
     asked = {start: tables[start].filter("id % 3 = 0").select("id")}
     outcome = delete_rows(tables, asked).cache()
     assert outcome.filter("outcome = 'deleted'").count()
