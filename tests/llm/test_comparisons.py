@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from giftledger.llm.audit import audit_filters, failing_ids
 from giftledger.llm.copies import find_copies
+from giftledger.llm.leaks import ItemIndex, align, find_leaks
 from giftledger.llm.search import rank_documents
 
 FIGURES = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
@@ -115,3 +116,29 @@ def test_audit_equals_applying_the_filters_in_every_order(spark, docs):
     assert {(r.part, r.filter_order, r.step): [r[c] for c in FIGURES] for r in got.collect()} == want
     empty = docs.limit(0)
     assert audit_filters(empty, failing_ids(empty), labelled, F.col("source")).count() == 0
+
+
+def _edited(words: list[str], how: str, every: int) -> str:
+    out = []
+    for n, word in enumerate(words):
+        last = n % every == every - 1
+        out += {"change": ["qq"] if last else [word], "drop": [] if last else [word], "add": [word, "qq"] if last else [word]}[how]
+    return " ".join(out)
+
+
+def test_every_copy_that_alignment_accepts_is_found(spark):
+    """Made-up items, copied whole once and edited at many rates; expected is the alignment of all items with all texts."""
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcde") for _ in range(3)) for _ in range(200)]
+    items = [(n, [rng.choice(words) for _ in range(rng.choice([6, 20, 50]))]) for n in range(12)] + [(12, list("提高模型的评估质量很重要"))]
+    texts = [_edited(item, how, every) for _, item in items for how in ("change", "drop", "add") for every in (2, 3, 4, 5, 7, 99)]
+    texts = [" ".join(["zz"] * 9 + [t, "zz", rng.choice(words)]) for t in texts] + [None, "", "".join(items[12][1]), " ".join(words)]
+    index = ItemIndex([(n, " ".join(item).encode()) for n, item in items])
+    want = set()
+    for t, text in enumerate(texts):
+        encoded = index.encode([(text or "").encode()])[0]
+        want |= {(t, n) for n, item in enumerate(index.items) if align(item, encoded)[0] >= 0.5}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    table = spark.createDataFrame([(n, ("" if n == 12 else " ").join(item)) for n, item in items], "item_id int, text string")
+    got = {(r.doc_id, x.item) for r in find_leaks(docs, table).collect() for x in r.leaks}
+    assert got <= want and len(got) >= 0.98 * len(want) > 150
