@@ -7,19 +7,25 @@ anchors at the same place.  An anchor stands for all strings that chose it, so
 if the whole stretch of text around it recurs, all of them do.  Only where a
 repeat begins or ends do the stretches differ.  Those few are range-partitioned
 by the bytes that lead their anchored suffix, with splitters that Spark
-samples, and each bucket sorts and compares the strings within them.
+samples, and each bucket compares the strings within them.
+
+Fast hashes only tell where to look.  Nothing is removed before its bytes, or
+their BLAKE2 digests where the texts lie apart, are found equal.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftledger.llm.texts import text_hash
+from giftledger.llm.copies import key_bitmap
+from giftledger.llm.texts import stored, text_hash
 
 GRAM = 32
 #: Text handled at once by a task; longer texts are cut into overlapping pieces.
@@ -51,7 +57,7 @@ class TextHashes:
 
 
 def find_anchors(text: bytes, valid: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """First and last start of the strings that share an anchor, its place, and hashes of gram and stretch.
+    """First and last start of the strings that share an anchor, its place, and a hash of its gram.
 
     ``valid`` tells for each string of ``size`` bytes whether it counts.
     """
@@ -70,8 +76,13 @@ def find_anchors(text: bytes, valid: np.ndarray, size: int) -> tuple[np.ndarray,
     real = at[first] >= 0
     first, last = first[real], last[real]
     anchor = at[first]
-    around = hashes.of(first, last + size) ^ ((anchor - first).astype(np.uint64) * np.uint64(_BASE))
-    return first, last, anchor, hashes.of(anchor, anchor + GRAM), around
+    return first, last, anchor, hashes.of(anchor, anchor + GRAM).view(np.int64)
+
+
+def _digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """128-bit digests of stretches of a text, as two whole numbers each."""
+    made = [hashlib.blake2b(text[a:b], digest_size=16).digest() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return np.frombuffer(b"".join(made), "<i8").reshape(-1, 2)
 
 
 def _pieces(texts: list[bytes], size: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
@@ -93,20 +104,46 @@ def _pieces(texts: list[bytes], size: int) -> Iterator[tuple[list[int], list[int
         yield rows, offsets, parts
 
 
-def _scan(size: int):
+def _anchors(size: int, texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Joined text of each group of pieces, with row, shift to the row's own offsets, and anchors."""
+    for rows, offsets, parts in _pieces(texts, size):
+        lengths = np.array([len(p) for p in parts])
+        ends = np.cumsum(lengths)
+        valid = np.arange(ends[-1]) + size <= np.repeat(ends, lengths)
+        text = b"".join(parts)
+        first, last, anchor, gram = find_anchors(text, valid[:ends[-1] - size + 1], size)
+        part = np.searchsorted(ends, first, "right")
+        yield text, np.array(rows)[part], np.array(offsets)[part] - (ends - lengths)[part], first, last, anchor, gram
+
+
+def _list_grams(size: int):
+    """The gram of every anchor, with the number of its anchors in the batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, offsets, parts in _pieces([v.as_py() for v in batch.column(2)], size):
-                lengths = np.array([len(p) for p in parts])
-                ends = np.cumsum(lengths)
-                valid = np.arange(ends[-1]) + size <= np.repeat(ends, lengths)
-                first, last, anchor, gram, around = find_anchors(b"".join(parts), valid[:ends[-1] - size + 1], size)
-                part = np.searchsorted(ends, first, "right")
-                row, shift = pa.array(np.array(rows)[part]), np.array(offsets)[part] - (ends - lengths)[part]
+            grams = [gram for *_, gram in _anchors(size, [v.as_py() for v in batch.column(0)])]
+            if grams:
+                key, count = np.unique(np.concatenate(grams), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(count)], names=["key", "n"])
+    return run
+
+
+def _scan(size: int, repeated):
+    """The anchors whose gram may recur, each with a digest of the stretch around it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = repeated.value
+        for batch in batches:
+            for text, row, shift, first, last, anchor, gram in _anchors(size, [v.as_py() for v in batch.column(2)]):
+                slot = gram & (8 * len(bits) - 1)
+                often = np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                row, shift, first, last, anchor, gram = (x[often] for x in (row, shift, first, last, anchor, gram))
+                digest = _digests(text, first, last + size)
+                # Stretches of equal text differ if their anchors lie elsewhere in them.
+                around = digest[:, 0] ^ (anchor - first)
+                row = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(gram.view(np.int64)),
-                     pa.array(around.view(np.int64)), *(pa.array((x + shift).astype(np.int32)) for x in (first, last, anchor))],
-                    names=["_id", "_hash", "gram", "around", "first", "last", "anchor"])
+                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(gram), pa.array(around), pa.array(digest[:, 1].copy()),
+                     *(pa.array((x + shift).astype(np.int32)) for x in (first, last, anchor))],
+                    names=["_id", "_hash", "gram", "around", "more", "first", "last", "anchor"])
     return run
 
 
@@ -131,30 +168,46 @@ def _cut_stretches(size: int):
     return run
 
 
+def recurring(text: bytes, at: np.ndarray, size: int) -> np.ndarray:
+    """Whether each string of ``size`` bytes, by its place in the text, equals another one of them."""
+    _, first, which, often = np.unique(TextHashes(text).of(at, at + size), return_index=True, return_inverse=True, return_counts=True)
+    found = often[which] > 1
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), size) if len(at) else None
+    suspects = np.flatnonzero(found)
+    for some in np.split(suspects, range(50_000, len(suspects), 50_000)):
+        if not np.array_equal(windows[at[some]], windows[at[first[which[some]]]]) if len(some) else False:
+            break
+    else:
+        return found
+    # Different strings share a hash: compare the strings themselves.
+    counts = Counter(text[a:a + size] for a in at[suspects].tolist())
+    found[suspects] = [counts[text[a:a + size]] > 1 for a in at[suspects].tolist()]
+    return found
+
+
 def _compare(size: int, most: int):
     """Runs of strings that recur among the stretches of a bucket, which come sorted by ``lead``.
 
-    Strings of a lead with more than ``most`` are passed on with their hash.
+    Strings of a lead with more than ``most`` are passed on with their digest.
     """
-    def strings(table: pa.Table) -> tuple[np.ndarray, ...]:
+    def strings(table: pa.Table) -> tuple:
         parts = table["stretch"].to_pylist()
         lengths = np.array([len(p) for p in parts])
         ends, counts = np.cumsum(lengths), lengths - size + 1
         row = np.repeat(np.arange(len(parts)), counts)
         offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         at = (ends - lengths)[row] + offset
-        return row, offset + table["first"].to_numpy()[row], TextHashes(b"".join(parts)).of(at, at + size)
+        return row, offset + table["first"].to_numpy()[row], b"".join(parts), at
 
     def out(table: pa.Table, row: np.ndarray, first: np.ndarray, last: np.ndarray, string) -> Iterator[pa.RecordBatch]:
         row = pa.array(row)
         made = pa.table({"_id": table["_id"].take(row), "_hash": table["_hash"].take(row), "first": pa.array(first.astype(np.int32)),
-                         "last": pa.array(last.astype(np.int32)), "string": pa.array(string, pa.int64())})
+                         "last": pa.array(last.astype(np.int32)), "string": pa.array(string, pa.binary())})
         yield from made.combine_chunks().to_batches()
 
     def settle(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        row, start, string = strings(table)
-        _, which, often = np.unique(string, return_inverse=True, return_counts=True)
-        again = often[which] > 1
+        row, start, text, at = strings(table)
+        again = recurring(text, at, size)
         row, start = row[again], start[again]
         if len(row):
             new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
@@ -181,8 +234,8 @@ def _compare(size: int, most: int):
                     if other:
                         yield from settle(pa.concat_tables(other))
                     own = pa.concat_tables([t for name, t in held if name == lead[a]])
-                    row, start, string = strings(own)
-                    yield from out(own, row, start, start, string.view(np.int64))
+                    row, start, text, at = strings(own)
+                    yield from out(own, row, start, start, [hashlib.blake2b(text[a:a + size], digest_size=16).digest() for a in at.tolist()])
                     held, weight, large = [], 0, lead[a]
         if held:
             yield from settle(pa.concat_tables([t for _, t in held]))
@@ -226,25 +279,30 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).alias("_id"), text_hash(text_col).alias("_hash"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("_text"))
     keys = rows.select("_id", "_hash").schema
-    found = rows.mapInArrow(_scan(size), _schema(keys, "gram long, around long, first int, last int, anchor int"))
-    same = Window.partitionBy("gram", "around")
-    gram = Window.partitionBy("gram")
-    marks = (found.withColumn("turn", F.row_number().over(same.orderBy("_hash", "first")))
-             .withColumn("copies", F.count("*").over(same))
-             .withColumn("mixed", F.min("around").over(gram) != F.max("around").over(gram))
-             .filter("copies > 1 or mixed")
+    spark = docs.sparkSession
+    often = (rows.select("_text").mapInArrow(_list_grams(size), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+             .filter("n > 1").select("key"))
+    repeated = spark.sparkContext.broadcast(key_bitmap(stored(often, "repeated-grams")))
+    found = stored(rows.mapInArrow(_scan(size, repeated), _schema(
+        keys, "gram long, around long, more long, first int, last int, anchor int")), "repeated-anchors")
+    # Stored, so that the joins of a very common gram or stretch can be broadcast or split.
+    same = ["gram", "around", "more"]
+    groups = stored(found.groupBy(*same).agg(F.count("*").alias("copies"), F.min(F.struct("_hash", "first")).alias("one")), "repeated-stretches")
+    grams = stored(groups.groupBy("gram").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "mixed-grams")
+    shared = stored(groups.join(grams, "gram", "left").filter("copies > 1 OR kinds > 1"), "shared-stretches")
+    marks = (found.join(shared, same)
              .select("_id", "_hash", F.struct("first", "last", "anchor", (F.col("copies") > 1).alias("whole"),
-                                              (F.col("mixed") & (F.col("turn") == 1)).alias("compare")).alias("mark"))
+                                              (F.col("kinds").isNotNull() & (F.struct("_hash", "first") == F.col("one"))).alias("compare")).alias("mark"))
+             .filter("mark.whole OR mark.compare")
              .groupBy("_id", "_hash").agg(F.collect_set("mark").alias("marks"))
              .withColumnsRenamed({"_id": "_mark_id", "_hash": "_mark_hash"}))
     marked = rows.join(marks, F.col("_id").eqNullSafe(F.col("_mark_id")) & (F.col("_hash") == F.col("_mark_hash")), "left")
     stretches = marked.filter(F.exists("marks", lambda m: m["compare"])).select("_id", "_hash", "_text", "marks").mapInArrow(
         _cut_stretches(size), _schema(keys, "lead binary, first int, stretch binary"))
-    again = (stretches.repartitionByRange("lead").sortWithinPartitions("lead")
-             .mapInArrow(_compare(size, compared_strings), _schema(keys, "first int, last int, string long"))
-             .withColumn("often", F.count("*").over(Window.partitionBy(
-                 F.coalesce("string", F.xxhash64("_hash", "first")), F.col("string").isNull())))
-             .filter("string is null or often > 1")
+    compared = stored(stretches.repartitionByRange("lead").sortWithinPartitions("lead")
+                      .mapInArrow(_compare(size, compared_strings), _schema(keys, "first int, last int, string binary")), "compared-strings")
+    strings = stored(compared.filter("string IS NOT NULL").groupBy("string").count().filter("count > 1").select("string"), "repeated-strings")
+    again = (compared.filter("string IS NULL").unionByName(compared.join(strings, "string", "left_semi").select(*compared.columns))
              .groupBy("_id", "_hash").agg(F.collect_set(F.struct("first", "last")).alias("more"))
              .withColumnsRenamed({"_id": "_more_id", "_hash": "_more_hash"}))
     whole = marked.join(again, F.col("_id").eqNullSafe(F.col("_more_id")) & (F.col("_hash") == F.col("_more_hash")), "left")

@@ -17,7 +17,7 @@ from giftledger.llm.leaks import align, find_leaks
 from giftledger.llm.licenses import find_licenses
 from giftledger.llm.lines import drop_repeated_lines, line_key
 from giftledger.llm.personal import find_personal_data, rule_spans
-from giftledger.llm.repeats import remove_repeats
+from giftledger.llm.repeats import TextHashes, recurring, remove_repeats
 from giftledger.llm.simhash import keep_one_per_group, near_duplicates, trie_links
 from giftledger.llm.toxicity import fit, score_texts, train
 
@@ -124,6 +124,19 @@ def test_repeated_strings_are_cut(docs, rows, compared):
     assert _sorted(got.collect()) == _sorted(expected)
 
 
+def test_strings_that_share_a_hash_are_told_apart():
+    """Made-up letters whose differences are a product of terms that each double the power of two in the hash's difference."""
+    steps = np.ones(1, np.int64)
+    for d in [32, 18, 4, 14, 6, 12, 10, 2, 16, 4, 8, 8, 1, 2, 3, 2, 1, 224]:
+        steps = np.convolve(steps, [-1, *[0] * (d - 1), 1])
+    one, other = bytes((100 + steps).tolist()), bytes([100] * len(steps))
+    size, text = len(steps), one + other + one[:-1] + b"!"
+    at = np.array([0, size, 2 * size])
+    assert len(set(TextHashes(text).of(at[:2], at[:2] + size).tolist())) == 1
+    assert recurring(text, at, size).tolist() == [False] * 3
+    assert recurring(text + other, np.append(at, 3 * size), size).tolist() == [False, True, False, True]
+
+
 def test_edited_benchmark_items_are_found(spark, docs):
     item = _words(30, 50).split()
     edited = [*item[:9], "other", *item[10:20], *item[21:]]
