@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from giftledger.llm.audit import audit_filters, failing_ids
 from giftledger.llm.copies import find_copies
 from giftledger.llm.leaks import ItemIndex, align, find_leaks
+from giftledger.llm.personal import _both, rule_spans, train_field
 from giftledger.llm.search import rank_documents
 
 FIGURES = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
@@ -142,3 +144,51 @@ def test_every_copy_that_alignment_accepts_is_found(spark):
     table = spark.createDataFrame([(n, ("" if n == 12 else " ").join(item)) for n, item in items], "item_id int, text string")
     got = {(r.doc_id, x.item) for r in find_leaks(docs, table).collect() for x in r.leaks}
     assert got <= want and len(got) >= 0.98 * len(want) > 150
+
+
+def _luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def _plain_spans(text: str) -> list[tuple[int, int, str]]:
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and _luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15)}
+    found = [(*m.span(), kind) for kind, (pattern, good) in kinds.items() for m in re.finditer(pattern, text) if good(m)]
+    return sorted(found, key=lambda s: (s[0], list(kinds).index(s[2])))
+
+
+def test_patterns_equal_their_plain_form():
+    """Random strings of the characters that decide where a made-up address or number begins and ends."""
+    rng = random.Random(11)
+    parts = ["a", "b-c", "@", ".", "+", "1", "22", "255", "256", "4111 1111 1111 1111", "4111-1111-1111-1111", "+1 (212) 555-0147",
+             "10.0.0.1", "x@y.zz", " ", "-", "(", "é", "\n", "%", "_"]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 25)))
+        assert rule_spans(text) == _plain_spans(text), text
+
+
+def test_long_texts_take_time_in_proportion():
+    """Made-up secrets, phone numbers, lone at signs and letters outside ASCII, 5 MB in one text."""
+    text = 'é token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" call +1 212 555 0147 or (212) 555-0199 @ home\n' * 50_000
+    start = time.monotonic()
+    (spans,), = _both(train_field(), [text.encode()])
+    assert time.monotonic() - start < 60 and len(spans) >= 100_000
+    assert all(text[s["start"]:s["end"]] in text[:100] for s in spans[-30:])
+
+
+def test_the_field_finds_spans_that_it_never_saw():
+    """Made-up secrets and phone numbers in sentences that aren't among the examples."""
+    rng = random.Random(12)
+    secret = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
+    phone = lambda: f"({rng.randint(200, 999)}) 555-0{rng.randint(100, 199)}"
+    lines = [f'{rng.choice(["our", "this", "a new"])} token = "{secret()}" was sent' for _ in range(100)]
+    lines += [f"you may {rng.choice(['ring', 'dial', 'try'])} {phone()} until {rng.choice(['six', 'late'])}" for _ in range(100)]
+    plain = [" ".join(rng.choice(["the", "river", "2024", "was", "Long", "and", "17", "quiet,", "well-known"]) for _ in range(12)) for _ in range(200)]
+    found = _both(train_field(), [line.encode() for line in lines + plain])
+    assert sum(bool(spans) for spans, in found[:200]) >= 180
+    # A quarter of the plain words are numbers, which makes rows of them that look like phone numbers.
+    assert sum(bool(spans) for spans, in found[200:]) <= 10
