@@ -3,8 +3,9 @@
 A first pass hashes every line key into two Bloom filters: slots hit at least
 once and slots hit at least twice.  Only lines whose slots were all hit twice
 can repeat, so only those are shuffled, counted exactly and, if a first
-occurrence is to stay, ranked.  The filters have a fixed size; on a corpus
-that fills them more lines are suspected, and the result is the same.
+occurrence is to stay, ranked.  The filters grow with the number of documents
+up to a limit; on a corpus that fills them more lines are suspected, and the
+result is the same.  The lines to drop are sent to where the texts are.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 
 from giftledger.llm.texts import map_texts, stored, text_hash
 
-FILTER_BITS = 1 << 26
+#: Slots of a filter: 32 a document, within these limits.
+FEWEST_SLOTS, MOST_SLOTS = 1 << 20, 1 << 29
 SEGMENT_BITS = 1 << 18
+#: Most repeated lines that are sent to every task, about 50 MB; beyond it each text is joined with its own.
+SENT_LINES = 500_000
 
 
 def line_key(line: bytes) -> bytes:
@@ -38,9 +42,9 @@ def _digests(text: bytes, min_chars: int) -> list[bytes]:
     return out
 
 
-def _slots(digests: list[bytes]) -> np.ndarray:
+def _slots(digests: list[bytes], slots: int) -> np.ndarray:
     """Two filter slots per digest, shape (n, 2)."""
-    return np.frombuffer(b"".join(digests), dtype="<u8").reshape(-1, 2) & np.uint64(FILTER_BITS - 1)
+    return np.frombuffer(b"".join(digests), dtype="<u8").reshape(-1, 2) & np.uint64(slots - 1)
 
 
 def twice_seen(docs: DataFrame, text_col: str, min_chars: int = 1) -> np.ndarray:
@@ -49,13 +53,14 @@ def twice_seen(docs: DataFrame, text_col: str, min_chars: int = 1) -> np.ndarray
     Batches send their slots, split into once-hit and twice-hit, to the task of
     the slot's segment, which folds them into two bitmaps as they arrive.
     """
+    slots = min(MOST_SLOTS, max(FEWEST_SLOTS, 1 << (32 * docs.count()).bit_length()))
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[bytes] = []
             for v in batch.column(0):
                 found.extend(set(_digests(v.as_py(), min_chars)) - {b""})
-            slot, hits = np.unique(_slots(found), return_counts=True)
+            slot, hits = np.unique(_slots(found, slots), return_counts=True)
             segment = slot // SEGMENT_BITS
             starts = np.flatnonzero(np.diff(segment, prepend=-1.0)) if len(slot) else []
             once, twice, names = [], [], []
@@ -85,7 +90,7 @@ def twice_seen(docs: DataFrame, text_col: str, min_chars: int = 1) -> np.ndarray
     parts = (docs.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary").alias("text"))
              .mapInArrow(partial, "segment int, once binary, twice binary")
              .repartition("segment").mapInArrow(fold, "segment int, bits binary"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits = np.zeros(slots // 8, np.uint8)
     size = SEGMENT_BITS // 8
     for row in parts.collect():
         bits[row.segment * size:(row.segment + 1) * size] = np.frombuffer(row.bits, np.uint8)
@@ -113,7 +118,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             for n, d in enumerate(_digests(text, min_chars)):
                 if d:
                     first.setdefault(d, n)
-            at = _slots(list(first))
+            at = _slots(list(first), 8 * len(bits))
             hit = ((bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1).all(axis=1)
             out.append(([{"line": d, "n": n} for (d, n), h in zip(first.items(), hit, strict=True) if h],))
         return out
@@ -126,6 +131,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeated = stored(found.groupBy("line").agg(
         F.count("*").alias("docs"), F.min(F.struct("_row_id", "_row_hash", "n")).alias("first")
     ).filter(F.col("docs") >= min_docs).select("line", "first"), "repeated-lines")
+    names = docs.columns if keep is None else keep
+    if not keep_first and repeated.count() <= SENT_LINES:
+        listed = spark.sparkContext.broadcast(frozenset(repeated.select("line").toArrow()["line"].to_pylist()))
+
+        def cut(texts: Iterable[bytes]) -> list[tuple]:
+            drop, out = listed.value, []
+            for text in texts:
+                lines = text.split(b"\n")
+                left = [x for x, d in zip(lines, _digests(text, min_chars), strict=True) if d not in drop]
+                out.append((b"\n".join(left), len(lines), len(lines) - len(left)))
+            return out
+
+        done = map_texts(docs, text_col, cut, f"`{text_col}` binary, n_lines long, n_dropped long", names)
+        return done.withColumn(text_col, F.col(f"`{text_col}`").cast("string"))
     stays = F.lit(False)
     if keep_first:
         stays = F.struct("_row_id", "_row_hash", "n") == F.col("first")
@@ -134,7 +153,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                .withColumnsRenamed({"_row_id": "_drop_id", "_row_hash": "_drop_hash"}))
     marked = keyed.join(dropped, F.col("_row_id").eqNullSafe(F.col("_drop_id"))
                         & (F.col("_row_hash") == F.col("_drop_hash")), "left")
-    return _without_lines(marked, text_col, min_chars, docs.columns if keep is None else keep)
+    return _without_lines(marked, text_col, min_chars, names)
 
 
 def _without_lines(marked: DataFrame, text_col: str, min_chars: int, keep: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from giftledger.llm import toxicity
+from giftledger.llm import lines, toxicity
 from giftledger.llm.encoding import compiled, encode_texts, encoding_digests, read_definition
 from giftledger.llm.leaks import align, find_leaks
 from giftledger.llm.licenses import find_licenses
@@ -54,13 +54,15 @@ def _sorted(found):
     return sorted((tuple(r) for r in found), key=repr)
 
 
-def test_repeated_lines_go_everywhere(docs, rows):
+@pytest.mark.parametrize("sent", [lines.SENT_LINES, 0])
+def test_repeated_lines_go_everywhere(docs, rows, monkeypatch, sent):
+    monkeypatch.setattr(lines, "SENT_LINES", sent)
     seen = collections.Counter(k for _, t in rows for k in {line_key(x) for x in t.encode().split(b"\n")})
     expected = []
     for i, t in rows:
-        lines = t.split("\n")
-        left = [x for x in lines if not (line_key(x.encode()) and seen[line_key(x.encode())] >= 2)]
-        expected.append((i, "\n".join(left), len(lines), len(lines) - len(left)))
+        own = t.split("\n")
+        left = [x for x in own if not (line_key(x.encode()) and seen[line_key(x.encode())] >= 2)]
+        expected.append((i, "\n".join(left), len(own), len(own) - len(left)))
     got = drop_repeated_lines(docs, min_docs=2, keep=["doc_id"]).collect()
     assert _sorted(got) == _sorted(expected)
 
