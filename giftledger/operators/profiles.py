@@ -8,12 +8,14 @@ in ``seq`` order.
 Creations, edits and deletions each have a closed form built from grouped
 aggregates, so a user with very many profiles or requests is reduced to a
 few aggregate rows per task.  A batch that mixes all three kinds is folded
-per owner with ``applyInPandas``; the same fold serves as the sequential
-model the closed forms are tested against.
+owner by owner in one pass over sorted rows; the same fold serves as the
+sequential model the closed forms are tested against.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -226,75 +228,57 @@ def _oldest_order(p: dict) -> tuple:
     return (ts is None, 0 if ts is None else pd.Timestamp(ts).value, p["id"])
 
 
-def _fold_records(records: list) -> list[dict]:
-    """Sequential application of one owner's requests to that owner's profiles.
+class _Owner:
+    """One owner's profiles while that owner's requests are applied, each in time logarithmic in their number.
 
-    ``records`` are the owner's rows: profiles (kind 'profile') and requests
-    (kind 'change'), the requests already in seq order.
+    At most one profile is the default.  The oldest one is found by a heap,
+    from which deleted profiles go when they come up.
     """
-    state: dict[int, dict] = {}
-    out: list[dict] = []
-    others = int(records[0].n_other) if records else 0
-    for r in records:
-        if r.kind == "profile":
-            pid = int(r.id)
-            state[pid] = {"ref": f"id:{pid}", "id": pid, "user_id": int(r.user_id), "name": r.name,
-                          "address": r.address, "is_default": bool(r.is_default),
-                          "created_at": None if pd.isna(r.created_at) else r.created_at}
-
-    def reject(r, reason):
-        out.append({"kind": "reject", "seq": int(r.seq), "action": r.action, "profile_id": _int(r.profile_id),
-                    "user_id": int(r.user_id), "reason": reason})
-
-    def mine(user):
-        return [p for p in state.values() if p["user_id"] == user]
-
-    for r in records:
-        if r.kind != "change":
-            continue
+
+    def __init__(self, others: int):
+        self.others = others
+        self.profiles: dict[int, dict] = {}
+        self.oldest: list[tuple] = []
+        self.default: int | None = None
+
+    def add(self, ref: str, pid: int, r, default: bool) -> None:
+        self.profiles[pid] = {"ref": ref, "id": pid, "user_id": int(r.user_id), "name": r.name, "address": r.address,
+                              "created_at": None if pd.isna(r.created_at) else r.created_at}
+        heapq.heappush(self.oldest, _oldest_order(self.profiles[pid]))
+        if default:
+            self.default = pid
+
+    def apply(self, r) -> str | None:
+        """Apply a request; returns the reason if it is rejected."""
         flag = None if pd.isna(r.is_default) else bool(r.is_default)
         if r.action in ("create", "update") and r.invalid:
-            reject(r, "invalid")
-            continue
-        user = int(r.user_id)
+            return "invalid"
         if r.action == "create":
-            siblings = mine(user)
-            default = bool(flag) or (not siblings and others == 0)
-            if default:
-                for p in siblings:
-                    p["is_default"] = False
-            pid = int(r.new_id)
-            state[pid] = {"ref": f"seq:{int(r.seq)}", "id": pid, "user_id": user, "name": r.name,
-                          "address": r.address, "is_default": default, "created_at": r.created_at}
-            continue
+            self.add(f"seq:{int(r.seq)}", int(r.new_id), r, bool(flag) or (not self.profiles and not self.others))
+            return None
         pid = _int(r.profile_id)
-        if pid is None or pid not in state:
-            reject(r, "not_found")
-            continue
-        target = state[pid]
-        if target["user_id"] != user:
-            reject(r, "forbidden")
-            continue
+        if pid not in self.profiles:
+            return "not_found"
+        if self.profiles[pid]["user_id"] != int(r.user_id):
+            return "forbidden"
         if r.action == "update":
-            target["name"], target["address"] = r.name, r.address
-            if flag is True:
-                for p in mine(target["user_id"]):
-                    p["is_default"] = False
-                target["is_default"] = True
-            elif flag is False:
-                target["is_default"] = False
+            self.profiles[pid] |= {"name": r.name, "address": r.address}
+            if flag:
+                self.default = pid
+            elif flag is False and self.default == pid:
+                self.default = None
         elif r.action == "delete":
-            was_default = target["is_default"]
-            del state[pid]
-            if was_default:
-                rest = mine(target["user_id"])
-                if rest:
-                    min(rest, key=_oldest_order)["is_default"] = True
+            del self.profiles[pid]
+            if self.default == pid:
+                while self.oldest and self.oldest[0][-1] not in self.profiles:
+                    heapq.heappop(self.oldest)
+                self.default = self.oldest[0][-1] if self.oldest else None
         else:
-            reject(r, "unknown_action")
-    for p in state.values():
-        out.append({"kind": "profile", **p})
-    return out
+            return "unknown_action"
+        return None
+
+    def rows(self) -> list[dict]:
+        return [{"kind": "profile", "is_default": pid == self.default, **p} for pid, p in self.profiles.items()]
 
 
 def _fold_frame(out: list[dict]) -> pd.DataFrame:
@@ -311,21 +295,23 @@ def _fold_frame(out: list[dict]) -> pd.DataFrame:
 
 
 def fold_partition(batches):
-    """Fold every owner of a partition sorted by (grp, order, seq); one owner may span batches."""
-    pending: list = []
-    key = None
+    """Fold every owner of a partition sorted by (grp, order, seq), row by row; an owner may span batches."""
+    owner, key = None, None
     for pdf in batches:
         out: list[dict] = []
         for r in pdf.itertuples(index=False):
-            if r.grp != key and pending:
-                out.extend(_fold_records(pending))
-                pending = []
-            key = r.grp
-            pending.append(r)
+            if r.grp != key:
+                out += owner.rows() if owner else []
+                owner, key = _Owner(int(r.n_other)), r.grp
+            if r.kind == "profile":
+                owner.add(f"id:{int(r.id)}", int(r.id), r, bool(r.is_default))
+            elif reason := owner.apply(r):
+                out.append({"kind": "reject", "seq": int(r.seq), "action": r.action, "profile_id": _int(r.profile_id),
+                            "user_id": int(r.user_id), "reason": reason})
         if out:
             yield _fold_frame(out)
-    if pending:
-        yield _fold_frame(_fold_records(pending))
+    if owner:
+        yield _fold_frame(owner.rows())
 
 
 def apply_profile_changes(profiles: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,16 @@ def test_refused_deletion_does_not_block_the_owner(spark):
     snap, rejects = P.delete_sender_profiles(p, c)
     assert _flags(snap) == {1: True}
     assert [r["seq"] for r in rejects.collect()] == [10]
+
+
+def test_busy_owner_takes_no_quadratic_time(spark):
+    """Made-up: the default profile is deleted 20,000 times, and each time the oldest one left takes its place."""
+    count = 20_000
+    p = spark.range(count).selectExpr("id", "7L user_id", "'aa' name", "'addr' address", "id = 0 is_default",
+                                      "timestamp_seconds(id) created_at", "timestamp_seconds(id) updated_at")
+    c = spark.range(count - 1).selectExpr("id seq", "timestamp_seconds(id) ts", "'delete' action", "id profile_id", "7L user_id",
+                                          "string(null) name", "string(null) address", "boolean(null) is_default")
+    start = time.monotonic()
+    snap, rejects = P.apply_profile_changes(p, c)
+    assert [(r["id"], r["is_default"]) for r in snap.collect()] == [(count - 1, True)] and not rejects.count()
+    assert time.monotonic() - start < 60
