@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from giftledger.operators.common import SUM_MONEY, distinct_gifts
 from giftledger.operators.posting import post_cash_gifts
-from giftledger.operators.settlement import payments_by_order
+from giftledger.operators.settlement import COMPLETING_EVENTS, payments_by_order
 from giftledger.sources.runs import RunStore
-from giftledger.sources.webhooks import EVENT_STATUSES, parse_webhooks
+from giftledger.sources.webhooks import parse_webhooks
 
 COUNTERS = ["total_amount", "online_amount", "cash_amount"]
-COMPLETING = [event for event, (payment, _) in EVENT_STATUSES.items() if payment == "completed"]
 
 
 def ledger_store(spark: SparkSession, path: str) -> RunStore:
@@ -48,7 +47,7 @@ def online_credits(replies: DataFrame, deliveries: DataFrame, payments: DataFram
     """
     confirmed = replies.filter("kind = 'client_verify' AND signature_valid").select(
         F.lit("client_verify").alias("source"), "seq", "ts", "order_id")
-    settled = parse_webhooks(deliveries).filter(F.col("event").isin(*COMPLETING) & (F.col("parse_status") == "ok")).select(
+    settled = parse_webhooks(deliveries).filter(F.col("event").isin(*COMPLETING_EVENTS) & (F.col("parse_status") == "ok")).select(
         F.lit("webhook").alias("source"), "seq", "ts", "order_id")
     stored = payments_by_order(payments, gifts).select("order_id", F.struct("event_id", F.col("gift_amount").alias("amount")).alias("stored"))
     reports = confirmed.unionByName(settled).join(stored, "order_id", "left")

@@ -271,13 +271,13 @@ def giver_book(spark: SparkSession, root: str) -> DataFrame:
     return reports.giver_book(_t(spark, root, "occasions"), _t(spark, root, "gifts"))
 
 
-_PLAIN_TEXT = (r"lower(trim(regexp_replace(coalesce({}, ''), '[\s\x0B\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}"
+PLAIN_TEXT_SQL = (r"lower(trim(regexp_replace(coalesce({}, ''), '[\s\x0B\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}"
                r"\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+', ' ', 'g')))")
 
 GIVER_BOOK_SQL = f"""
 WITH g AS (SELECT DISTINCT id, event_id, sender_name, address, amount, created_at FROM gifts WHERE status = 'completed'),
 o AS (SELECT DISTINCT id AS event_id, creator_id FROM occasions WHERE creator_id IS NOT NULL)
-SELECT creator_id, {_PLAIN_TEXT.format("sender_name")} AS giver_name, {_PLAIN_TEXT.format("address")} AS giver_address,
+SELECT creator_id, {PLAIN_TEXT_SQL.format("sender_name")} AS giver_name, {PLAIN_TEXT_SQL.format("address")} AS giver_address,
        count(*) AS gifts, count(DISTINCT event_id) AS occasions, CAST(sum(amount) AS DECIMAL(30,2)) AS amount,
        max(created_at) AS last_gift_at
 FROM g JOIN o USING (event_id) GROUP BY 1, 2, 3

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from giftledger.operators.deletion import OWNED_FIRST, delete_rows, remaining
 from giftledger.operators.references import broken_references
 from giftledger.operators.settlement import settle_gifts_once
-from giftledger.plans import settlement, upkeep
+from giftledger.plans import givebacks, settlement, upkeep
 from giftledger.sources.ledger import read_table
 from giftledger.sources.webhooks import WEBHOOK_PATH
 
@@ -18,6 +18,7 @@ T0 = dt.datetime(2025, 11, 1)
 
 
 @pytest.mark.parametrize("job, sql", [
+    (givebacks.gifts_to_return, givebacks.GIFTS_TO_RETURN_SQL), (givebacks.reconcile_gateway, givebacks.RECONCILE_GATEWAY_SQL),
     (settlement.settle_gifts_once, settlement.SETTLE_GIFTS_ONCE_SQL), (upkeep.purge_ledger, upkeep.PURGE_LEDGER_SQL)],
     ids=lambda x: getattr(x, "__name__", ""))
 def test_job_equals_its_sql(spark, sf001, job, sql):
