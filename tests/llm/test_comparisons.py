@@ -151,7 +151,9 @@ def _luhn(digits: str) -> bool:
 
 
 def _plain_spans(text: str) -> list[tuple[int, int, str]]:
-    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    def digits(m: re.Match) -> str:
+        return re.sub("[^0-9]", "", m[0])
+
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
         "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
@@ -183,8 +185,13 @@ def test_long_texts_take_time_in_proportion():
 def test_the_field_finds_spans_that_it_never_saw():
     """Made-up secrets and phone numbers in sentences that aren't among the examples."""
     rng = random.Random(12)
-    secret = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
-    phone = lambda: f"({rng.randint(200, 999)}) 555-0{rng.randint(100, 199)}"
+
+    def secret() -> str:
+        return "".join(rng.choice("0123456789abcdef") for _ in range(40))
+
+    def phone() -> str:
+        return f"({rng.randint(200, 999)}) 555-0{rng.randint(100, 199)}"
+
     lines = [f'{rng.choice(["our", "this", "a new"])} token = "{secret()}" was sent' for _ in range(100)]
     lines += [f"you may {rng.choice(['ring', 'dial', 'try'])} {phone()} until {rng.choice(['six', 'late'])}" for _ in range(100)]
     plain = [" ".join(rng.choice(["the", "river", "2024", "was", "Long", "and", "17", "quiet,", "well-known"]) for _ in range(12)) for _ in range(200)]
