@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +21,8 @@ QR_TYPE_TAG = "gift_event"
 
 
 def ilike_pattern(q: str) -> str:
-    """``%q%`` with PostgreSQL escapes: a backslash before an ordinary character is dropped."""
-    out = []
-    i = 0
-    while i < len(q):
-        ch = q[i]
-        if ch == "\\" and i + 1 < len(q):
-            nxt = q[i + 1]
-            out.append("\\" + nxt if nxt in "%_\\" else nxt)
-            i += 2
-            continue
-        out.append("\\\\" if ch == "\\" else ch)
-        i += 1
-    return "%" + "".join(out) + "%"
+    """``%q%`` with PostgreSQL escapes: a backslash before an ordinary character is dropped, one at the end escapes the last ``%``."""
+    return re.sub(r"(?s)\\(.)", lambda m: m[0] if m[1] in "%_\\" else m[1], f"%{q}%")
 
 
 def _matching_gifts(occasions: DataFrame, gifts: DataFrame, q: str, *more: str) -> DataFrame:

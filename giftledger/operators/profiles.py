@@ -32,7 +32,7 @@ def _newest_key() -> Column:
                     F.col("id").alias("c"))
 
 
-def _oldest_key() -> Column:
+def oldest_key() -> Column:
     """Sort key whose minimum is the oldest profile (NULL time last, then smallest id)."""
     return F.struct(F.col("created_at").isNull().alias("a"), F.unix_micros("created_at").alias("b"),
                     F.col("id").alias("c"))
@@ -54,7 +54,7 @@ def repair_default_profiles(profiles: DataFrame) -> DataFrame:
 
 def backfill_default_profiles(profiles: DataFrame) -> DataFrame:
     """Mark each user's oldest profile as default; other flags stay as stored."""
-    oldest = profiles.groupBy("user_id").agg(F.min_by("id", _oldest_key()).alias("_first"))
+    oldest = profiles.groupBy("user_id").agg(F.min_by("id", oldest_key()).alias("_first"))
     mark = oldest.select(F.col("_first").alias("id"), F.lit(True).alias("_first_flag"))
     return (profiles.join(mark, "id", "left")
             .withColumn("is_default", F.when(F.col("_first_flag"), F.lit(True)).otherwise(F.col("is_default")))
@@ -199,7 +199,7 @@ def delete_sender_profiles(profiles: DataFrame, changes: DataFrame) -> tuple[Dat
                     .select("user_id", F.lit(True).alias("_lost")).distinct())
     survivors = base.join(gone, "id", "left_anti")
     promote = (survivors.join(lost_default, "user_id", "left_semi").groupBy("user_id")
-               .agg(F.min_by("id", _oldest_key()).alias("_promoted")))
+               .agg(F.min_by("id", oldest_key()).alias("_promoted")))
     out = (survivors.join(promote, "user_id", "left")
            .withColumn("is_default", F.col("is_default") | F.coalesce(F.col("id") == F.col("_promoted"), F.lit(False)))
            .select(*PROFILE_COLUMNS))
