@@ -21,6 +21,8 @@ WORD = 32
 #: Largest filter that is sent along with a plan, about 8 MB.
 MAX_BITS = 1 << 26
 KEYS_PER_TASK = 1_000_000
+#: Listed keys in one cascade; at 67 bits a key its first filter still fits a plan.  Longer lists are split.
+KEYS_PER_CASCADE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -100,6 +102,27 @@ def is_listed(levels: list[Level], key: Column) -> Column:
     return F.coalesce(key.isNotNull() & answer, F.lit(False))
 
 
+def with_listed(rows: DataFrame, name: str, keys: Column, listed: DataFrame, universe: DataFrame,
+                most: int = KEYS_PER_CASCADE) -> DataFrame:
+    """``rows`` with an array column ``name``: those of ``keys`` that ``listed`` has.
+
+    ``universe`` must hold all of ``keys``.  A list of more than about ``most``
+    keys is split by hash.  Each part has its own cascade and its own pass
+    over the rows, so no plan carries more than one part's filters.
+    """
+    parts = 1 + listed.count() // most
+    rows = rows.withColumn(name, F.array().cast("array<string>"))
+    for part in range(parts):
+        def mine(key: Column, part: int = part) -> Column:
+            return F.pmod(F.xxhash64(F.lit(-1), key), F.lit(parts)) == part if parts > 1 else F.lit(True)
+
+        levels = cascade(listed.filter(mine(F.col("key"))), universe.filter(mine(F.col("key"))))
+        rows = rows.withColumn(name, F.concat(name, F.filter(keys, lambda key: mine(key) & is_listed(levels, key))))
+        if parts > 1:
+            rows = stored(rows, "url-keys")
+    return rows
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of a URL; both empty without ``://``."""
     text = F.coalesce(url, F.lit(""))
@@ -138,13 +161,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, sites: DataFrame, url_col: st
     def universe(shapes: list[tuple[int, int]]) -> DataFrame:
         return places.select(F.explode(_keys(F.col("host"), F.col("path"), shapes)).alias("key"))
 
-    known = cascade(rules, universe(ruled))
-    blocking = cascade(rules.filter("verdict = 'block'"), rules)
-    bad = cascade(sites, universe(listed))
     judged = pages.withColumns({"host": host, "path": path})
-    fits = F.filter(_keys(F.col("host"), F.col("path"), ruled), lambda key: is_listed(known, key))
-    longest = F.array_max(F.transform(fits, lambda key: F.struct(F.length(key).alias("size"), key.alias("key"))))
+    judged = with_listed(judged, "_fits", _keys(F.col("host"), F.col("path"), ruled), rules, universe(ruled))
+    longest = F.array_max(F.transform("_fits", lambda key: F.struct(F.length(key).alias("size"), key.alias("key"))))
     judged = judged.withColumn("rule", longest["key"])
-    blocked = F.when(F.col("rule").isNotNull(), is_listed(blocking, F.col("rule"))).otherwise(
-        F.exists(_keys(F.col("host"), F.col("path"), listed), lambda key: is_listed(bad, key)))
-    return judged.withColumn("verdict", F.when(blocked, "block").otherwise("allow"))
+    judged = with_listed(judged, "_blocking", F.array("rule"), rules.filter("verdict = 'block'"), rules)
+    judged = with_listed(judged, "_bad", _keys(F.col("host"), F.col("path"), listed), sites, universe(listed))
+    blocked = F.size(F.when(F.col("rule").isNotNull(), F.col("_blocking")).otherwise(F.col("_bad"))) > 0
+    return judged.withColumn("verdict", F.when(blocked, "block").otherwise("allow")).drop("_fits", "_blocking", "_bad")

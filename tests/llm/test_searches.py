@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from giftledger.llm.nearest import nearest_codes
-from giftledger.llm.urls import cascade, is_listed, judge_urls
+from giftledger.llm.urls import cascade, is_listed, judge_urls, with_listed
 
 
 def test_cascade_is_exact_over_its_universe(spark):
@@ -76,3 +76,13 @@ def test_all_dimensions_count(spark):
     rows = [(i, [1.0] * (150 - i) + [-1.0] * i) for i in range(5)]
     got = nearest_codes(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 4, k=3)
     assert sorted(tuple(r) for r in got.collect()) == [(4, 1, 3, 1), (4, 2, 2, 2), (4, 3, 1, 3)]
+
+
+def test_a_long_list_is_split_and_stays_exact(spark):
+    listed = spark.range(0, 300, 3).selectExpr("CAST(id AS STRING) key").union(spark.sql("SELECT CAST(NULL AS STRING)"))
+    rows = spark.range(300).selectExpr("id", "array(CAST(id AS STRING), CAST(id + 1 AS STRING), NULL) keys")
+    universe = rows.select(F.explode("keys").alias("key"))
+    for most in (30, 1000):
+        found = with_listed(rows, "found", F.col("keys"), listed, universe, most).collect()
+        assert len(found) == 300
+        assert all(r.found == [k for k in r["keys"] if k and int(k) % 3 == 0 and int(k) < 300] for r in found)
