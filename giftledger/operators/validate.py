@@ -222,17 +222,22 @@ def _ipv6_private(ips: pd.Series) -> pd.Series:
     return ips.map(one).astype("object")
 
 
+def _private_v4_text(ip: Column) -> Column:
+    """Whether an IPv4 address is private, NULL for other text; the number is bound once, as a lambda variable."""
+    return F.transform(F.array(_ipv4_number(ip)), lambda n: F.when(n.isNotNull(), _ipv4_private(n)))[0]
+
+
+def _maybe_v6(ip: Column) -> Column:
+    return F.coalesce(ip.contains(":"), F.lit(False))
+
+
 def private_ip(ip: Column) -> Column:
     """True for special-purpose ranges, NULL when the text is no IPv4 or IPv6 address.
 
-    IPv4 is decided with column arithmetic on the address as a number (bound
-    once per row as a lambda variable, so the range tests do not each repeat
-    the parsing); only addresses containing ':' go through the vectorised
-    IPv6 check.
+    IPv4 is decided with column arithmetic; only addresses containing ':' go
+    through the vectorised IPv6 check.
     """
-    v4 = F.transform(F.array(_ipv4_number(ip)), lambda n: F.when(n.isNotNull(), _ipv4_private(n)))[0]
-    return F.coalesce(v4, F.when(F.coalesce(ip.contains(":"), F.lit(False)),
-                                 _ipv6_private(F.when(ip.contains(":"), ip))))
+    return F.coalesce(_private_v4_text(ip), F.when(_maybe_v6(ip), _ipv6_private(F.when(ip.contains(":"), ip))))
 
 
 def curl_agent(user_agent: Column) -> Column:
@@ -240,9 +245,14 @@ def curl_agent(user_agent: Column) -> Column:
 
 
 def screen_requests(log: DataFrame) -> DataFrame:
-    """Flags requests from private addresses or curl user agents."""
-    out = log.withColumn("private_ip", private_ip(F.col("ip"))).withColumn(
-        "curl_agent", curl_agent(F.col("user_agent")))
+    """Flags requests from private addresses or curl user agents.
+
+    Rows with IPv6 addresses are read apart, so that the others never pass through Python.
+    """
+    ip = F.col("ip")
+    out = (log.filter(~_maybe_v6(ip)).withColumn("private_ip", _private_v4_text(ip))
+           .unionByName(log.filter(_maybe_v6(ip)).withColumn("private_ip", _ipv6_private(ip))))
+    out = out.withColumn("curl_agent", curl_agent(F.col("user_agent")))
     return out.withColumn("blocked", F.coalesce(F.col("private_ip"), F.lit(False)) | F.col("curl_agent"))
 
 

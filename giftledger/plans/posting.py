@@ -328,12 +328,10 @@ FROM k LEFT JOIN w USING (user_id) LEFT JOIN p USING (user_id) LEFT JOIN o USING
 def ledger_load(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
     """Typed nightly load of the six extracts into one snapshot, with rows read per table.
 
-    The snapshot folder is stable (``<scratch>/ledger_snapshot`` unless
-    given), so a rerun overwrites it instead of adding another copy.
+    Pass ``snapshot`` to replace the same folder every night; without it each
+    load gets a folder of its own, so that earlier results stay as they are.
     """
-    from giftledger.session import scratch_root
-
-    target = snapshot or f"{scratch_root(spark)}/ledger_snapshot"
+    target = snapshot or run_folder(spark, "ledger_load")
     counts = []
     for name in LEDGER_TABLES:
         df = read_table(spark, root, name)

@@ -200,3 +200,10 @@ def test_received_history_lists_gifts_to_oneself_as_sent(spark):
     got = lookups.gift_history_pages(occasions, gifts, "2026-01-01 00:00:00", "received").collect()
     assert {(r.user_id, r.id, r.direction, int(r.amount), r.page, r.position) for r in got} == {
         (8, 1, "received", 10, 1, 1), (7, 2, "sent", -20, 1, 1)}
+
+
+def test_screening_keeps_every_row_and_sends_only_ipv6_through_python(spark):
+    rows = [(1, "10.0.0.1", None), (2, "fe80::1", "curl/8"), (3, "2600::1", "x"), (4, None, "CURL"), (5, "not: an address", None), (6, "8.8.8.8", "x")]
+    out = validate.screen_requests(spark.createDataFrame(rows, "seq long, ip string, user_agent string"))
+    assert {r.seq: (r.private_ip, r.curl_agent, r.blocked) for r in out.collect()} == {
+        1: (True, False, True), 2: (True, True, True), 3: (False, False, False), 4: (None, True, True), 5: (None, False, False), 6: (False, False, False)}
