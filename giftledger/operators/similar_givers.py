@@ -6,13 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _shortened(text: Column) -> Column:
-    """``text`` with nothing left out (place 0), and with the character at each place left out."""
-    cuts = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.struct(
-        i.alias("place"), F.substring(text, i, F.lit(1)).alias("left_out"),
-        F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))).alias("rest")))
-    whole = F.struct(F.lit(0).alias("place"), F.lit("").alias("left_out"), text.alias("rest"))
-    return F.concat(F.array(whole), cuts)
+def _without(text: Column, place: Column) -> Column:
+    """``text`` without the character at ``place``; all of it for place 0."""
+    return F.concat(F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.length(text)))
 
 
 def similar_givers(book: DataFrame) -> DataFrame:
@@ -29,14 +25,20 @@ def similar_givers(book: DataFrame) -> DataFrame:
     named = book.filter("giver_name <> ''")
     fields = F.array(F.struct(F.lit("name").alias("field"), F.col("giver_name").alias("text"), F.col("giver_address").alias("same")),
                      F.struct(F.lit("address").alias("field"), F.col("giver_address").alias("text"), F.col("giver_name").alias("same")))
-    keys = ["creator_id", "field", "same", "rest"]
-    cut = (named.select("creator_id", "gifts", "amount", F.explode(fields).alias("f")).select("creator_id", "gifts", "amount", "f.*")
-           .filter("text <> ''").select("*", F.explode(_shortened(F.col("text"))).alias("s")).select("*", "s.*").drop("s"))
-    own = ["text", "gifts", "amount", "place", "left_out"]
-    a, b = (cut.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in own]) for side in "ab")
-    one_slip = ("place_a = 0 OR place_b = 0 OR place_a = place_b"
-                " OR (abs(place_a - place_b) = 1 AND left_out_a = left_out_b)")
-    pairs = a.join(b, keys).filter("text_a < text_b").filter(one_slip)
+    texts = (named.select("creator_id", "gifts", "amount", F.explode(fields).alias("f")).select("creator_id", "gifts", "amount", "f.*")
+             .filter("text <> ''"))
+    group, text = ["creator_id", "field", "same"], F.col("text")
+    # Rows meet by a hash, which is far shorter than the texts; these are compared afterwards.
+    cut = texts.select("*", F.posexplode(F.transform(F.sequence(F.lit(0), F.length(text)), lambda i: F.xxhash64(
+        *group, _without(text, i)))).alias("place", "meet"))
+    a = cut.select("meet", *group, *[F.col(c).alias(f"{c}_a") for c in ("text", "gifts", "amount", "place")])
+    b = cut.select("meet", *[F.col(c).alias(f"{c}_b") for c in (*group, "text", "gifts", "amount", "place")])
+    left_out = [F.substring(f"text_{side}", F.col(f"place_{side}"), F.lit(1)) for side in "ab"]
+    swapped = (F.abs(F.col("place_a") - F.col("place_b")) == 1) & (left_out[0] == left_out[1])
+    one_slip = F.expr("place_a = 0 OR place_b = 0 OR place_a = place_b") | swapped
+    pairs = (a.join(b, "meet").filter("text_a < text_b").filter(one_slip)
+             .filter(" AND ".join(f"{c} = {c}_b" for c in group))
+             .filter(_without(F.col("text_a"), F.col("place_a")) == _without(F.col("text_b"), F.col("place_b"))))
 
     def shown(field: str, side: str) -> Column:
         return F.when(F.col("field") == field, F.col(f"text_{side}")).otherwise(F.col("same")).alias(f"{field}_{side}")
