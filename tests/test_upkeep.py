@@ -27,7 +27,7 @@ def test_job_equals_its_sql(spark, sf001, job, sql):
     oracle.assert_matches(job(spark, sf001), oracle.duck(sf001), sql)
 
 
-def test_money_reported_twice_is_credited_once(spark):
+def test_money_reported_twice_is_credited_once(spark, tmp_path):
     """Made-up reports: gift 1 by both sources and both its payments, gift 2 fails after completion, gift 3 was completed before."""
     def hook(seq, second, order, event):
         body = f'{{"event": "{event}", "payload": {{"payment": {{"entity": {{"order_id": "{order}"}}}}}}}}'
@@ -47,6 +47,11 @@ def test_money_reported_twice_is_credited_once(spark):
         (1, 4, "completed", 50, "client_verify", 5, 12), (2, 2, "completed", 70, "webhook", 4, 21), (3, 1, "completed", None, None, None, None)]
     assert {(r.payment_id, r.status) for r in out["payment_state"].collect()} == {(11, "failed"), (12, "completed"), (21, "completed")}
     assert sorted(int(r.amount) for r in out["credits"].collect()) == [50, 70]
+    # With a stage, every output is the same and is read from there, so no report is parsed twice.
+    staged = settle_gifts_once(replies, hooks, payments, gifts, stage=str(tmp_path))
+    for name, rows in staged.items():
+        assert sorted(map(str, rows.collect())) == sorted(map(str, out[name].collect())), name
+        assert rows.inputFiles() and all(str(tmp_path) in file for file in rows.inputFiles()), name
 
 
 @pytest.mark.parametrize("start", ["users", "occasions", "gifts"])
