@@ -47,34 +47,40 @@ STATE_BUCKETS = 1024
 # --- settlement -------------------------------------------------------------
 
 
-def settle_webhook_stream(delivery_stream: DataFrame, payments: DataFrame, gifts: DataFrame) -> dict[str, DataFrame]:
+def stored_orders(payments: DataFrame, gifts: DataFrame) -> DataFrame:
+    """The payments behind each gateway order, written once so that no micro-batch has to group them again."""
+    spark = payments.sparkSession
+    orders = payments_by_order(payments, gifts).select("order_id", "payment_id", "gift_id", "event_id", "gift_amount")
+    path = f"{run_folder(spark, 'payments_by_order')}/rows"
+    orders.write.parquet(path)
+    return spark.read.schema(orders.schema).parquet(path)
+
+
+def settle_webhook_stream(delivery_stream: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
     """Streaming settlement: ``state`` per payment (update mode) and the ``credits`` it emits.
 
     The per-payment state is a built-in streaming aggregate: the highest-seq
     success (``max_by``) sets both statuses whatever order deliveries arrive
     in, and credit sums and success counts add up.  Its state lives in the
-    checkpoint and never expires, since the gateway may call back at any age.
+    checkpoint and never expires, since the gateway may call back at any age;
+    it holds numbers only (an event is its place in ``EVENT_STATUSES``), which
+    keeps it small and lets Spark aggregate by hash instead of sorting.
     ``credits`` is the stateless stream of completing deliveries, one row
-    per credit, for the credit log.  The payments behind each order are
-    grouped and stored once, when the stream is set up.
+    per credit, for the credit log.  ``orders`` comes from
+    :func:`stored_orders`; a restart can go on with the same ones.
     """
-    spark = payments.sparkSession
-    orders = payments_by_order(payments, gifts)
-    path = f"{run_folder(spark, 'payments_by_order')}/rows"
-    orders.write.parquet(path)
-    matched = parse_webhooks(delivery_stream).join(spark.read.schema(orders.schema).parquet(path), "order_id")
-    ok = matched.filter(F.col("parse_status") == "ok").filter(F.col("event").isin(*EVENT_STATUSES))
-    ok = ok.select("seq", "payment_id", "gift_id", "event_id", "gift_amount",
-                   _status_map(0)[F.col("event")].alias("pay"), _status_map(1)[F.col("event")].alias("gift"))
-    credit = F.when(F.col("pay") == "completed", F.col("gift_amount"))
-    state = ok.groupBy("payment_id").agg(
-        F.max_by(F.struct(F.col("pay").alias("payment_status"), "gift_id", F.col("gift").alias("gift_status")),
-                 "seq").alias("s"),
-        F.coalesce(F.sum(credit), F.lit(0)).cast("decimal(30,2)").alias("credit_total"),
+    parsed = parse_webhooks(delivery_stream.select("seq", "path", "body"))
+    ok = parsed.filter((F.col("parse_status") == "ok") & F.col("event").isin(*EVENT_STATUSES)).select(
+        "seq", "order_id", "event", (_status_map(0)[F.col("event")] == "completed").alias("completing")).join(orders, "order_id")
+    events = F.array(*map(F.lit, EVENT_STATUSES))
+    state = ok.withColumn("place", F.array_position(events, F.col("event"))).groupBy("payment_id").agg(
+        F.max_by("place", "seq").alias("place"), F.max_by("gift_id", "seq").alias("gift_id"),
+        F.coalesce(F.sum(F.when(F.col("completing"), F.col("gift_amount"))), F.lit(0)).cast("decimal(30,2)").alias("credit_total"),
         F.count(F.lit(1)).alias("successes"))
-    state = state.select("payment_id", "s.payment_status", "s.gift_id", "s.gift_status", "credit_total",
-                         "successes")
-    credits = ok.filter(F.col("pay") == "completed").select(
+    last = F.element_at(events, F.col("place").cast("int"))
+    state = state.select("payment_id", _status_map(0)[last].alias("payment_status"), "gift_id",
+                         _status_map(1)[last].alias("gift_status"), "credit_total", "successes")
+    credits = ok.filter("completing").select(
         F.lit("webhook").alias("source"), F.col("seq").alias("source_seq"), "event_id", F.lit("online").alias("kind"),
         F.col("gift_amount").alias("amount"))
     return {"state": state, "credits": credits}

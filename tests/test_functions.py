@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from giftledger.functions import codes, labels
 from giftledger.operators import lookups, validate
-from giftledger.sources.webhooks import parse_webhook_body
+from giftledger.sources.webhooks import WEBHOOK_PATH, parse_webhook_body, parse_webhooks
 
 AS_OF = "2026-01-01 00:00:00"
 NOW = dt.datetime(2026, 1, 1)
@@ -193,6 +193,20 @@ def test_webhook_bodies_with_odd_syntax_and_order_ids(spark):
     assert {p.order_id for p in got.values()} == {"order_1", "order_2", None}
 
 
+def test_filters_on_parsed_webhooks_do_not_parse_again(spark, tmp_path, capsys):
+    """Made-up delivery; a filter below the parser would hold a copy of it for each column it reads."""
+    rows = [(1, WEBHOOK_PATH, '{"event": "order.paid", "payload": {"payment": {"entity": {"order_id": "order_1"}}}}')]
+    spark.createDataFrame(rows, "seq long, path string, body string").write.parquet(f"{tmp_path}/rows")
+    parsed = parse_webhooks(spark.read.parquet(f"{tmp_path}/rows"))
+    chosen = parsed.filter("parse_status = 'ok' AND event = 'order.paid' AND order_id IS NOT NULL")
+    assert [r.order_id for r in chosen.collect()] == ["order_1"]
+    capsys.readouterr()
+    parsed.explain()
+    once = capsys.readouterr().out.count("parseJson")
+    chosen.explain()
+    assert capsys.readouterr().out.count("parseJson") == once > 0
+
+
 def test_received_history_lists_gifts_to_oneself_as_sent(spark):
     gifts = spark.createDataFrame([(1, 5, 7, 8, 10), (2, 5, 7, 7, 20)], "id long, event_id long, sender_id long, receiver_id long, amount int")
     gifts = gifts.selectExpr("*", "'n' sender_name", "'a' address", "timestamp'2025-12-01' created_at", "'completed' status")

@@ -57,6 +57,26 @@ def test_late_and_unsigned_deliveries_are_kept_as_in_one_batch(spark, tmp_path):
     assert got == {r["seq"] for r in want.collect()}
 
 
+def test_late_deliveries_add_credits_but_keep_newer_statuses(spark, tmp_path):
+    """Made-up deliveries: a payment's failure arrives before its earlier completion."""
+    def hook(seq, order, event):
+        body = f'{{"event": "{event}", "payload": {{"payment": {{"entity": {{"order_id": "{order}"}}}}}}}}'
+        return seq, T0, WEBHOOK_PATH, "s", body
+
+    gifts = spark.createDataFrame([(1, 4, 50, "pending"), (2, 4, 70, "pending")], "id long, event_id long, amount int, status string")
+    payments = spark.createDataFrame([(11, 1, "o1", "initiated"), (21, 2, "o2", "initiated")],
+                                     "id long, transaction_id long, gateway_payment_id string, status string")
+    orders = stateful.stored_orders(payments, gifts)
+    parts = [[hook(5, "o1", "payment.failed"), hook(6, "o2", "payment.authorized"), hook(7, "o3", "order.paid")],
+             [hook(2, "o1", "payment.captured"), hook(3, "o1", "order.paid"), hook(9, "o2", "refund.created")]]
+    schema = "seq bigint, ts timestamp, path string, signature string, body string"
+    out = _run(spark, tmp_path, "webhook_deliveries", parts, schema,
+               lambda s: stateful.settle_webhook_stream(s, orders)["state"], sinks.upsert_batches)
+    got = sinks.latest_rows(spark, out, ["payment_id"]).collect()
+    assert sorted((*r[:4], int(r.credit_total), r.successes) for r in got) == [
+        (11, "failed", 1, "failed", 100, 3), (21, "processing", 2, "pending", 0, 1)]
+
+
 def test_a_busy_address_keeps_a_small_state():
     step, state = stateful._session_step(traffic.BAN_THRESHOLD, traffic.BAN_TTL_S), None
     for n in range(200):
